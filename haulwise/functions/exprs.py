@@ -46,9 +46,16 @@ def quarter_start(col: str | Column) -> Column:
     return F.trunc(_c(col), "quarter")
 
 
+# Operand type for decimal division. Spark sizes a quotient's scale from the
+# operands' precision; sums come out at precision 38, which would leave only 6
+# fractional digits and round twice. 20 integer digits hold any money sum.
+RATIO_OPERAND = "decimal(24,4)"
+
+
 def ratio(num: str | Column, den: str | Column, scale: int) -> Column:
     """num / den rounded half away from zero; NULL when den is 0 or NULL."""
-    return F.round(F.try_divide(_c(num), _c(den)), scale)
+    q = F.try_divide(_c(num).cast(RATIO_OPERAND), _c(den).cast(RATIO_OPERAND))
+    return F.round(q, scale)
 
 
 def pct(part: str | Column, whole: str | Column, scale: int) -> Column:
@@ -59,7 +66,8 @@ def pct(part: str | Column, whole: str | Column, scale: int) -> Column:
 
 def pct_of(part: str | Column, whole: str | Column, scale: int) -> Column:
     """100 * part / whole for decimal amounts, rounded; NULL on a zero whole."""
-    return F.round(F.try_divide(_c(part), _c(whole)) * F.lit(100), scale)
+    q = F.try_divide(_c(part).cast(RATIO_OPERAND), _c(whole).cast(RATIO_OPERAND))
+    return F.round(q * F.lit(100), scale)
 
 
 def mean(col: str | Column, scale: int) -> Column:

@@ -253,8 +253,7 @@ def monthly_trends(m: Model, dedupe_delays: bool = False) -> DataFrame:
         F.sum("_rows").alias("shipment_count"),
         F.sum("_weight").alias("total_weight_kg"),
         F.sum("_cost").alias("total_cost"),
-        F.try_divide(F.sum("_cost"), F.sum("_cost_n").cast("decimal(20,0)"))
-        .alias("avg_cost_per_shipment"),
+        X.ratio(F.sum("_cost"), F.sum("_cost_n"), 6).alias("avg_cost_per_shipment"),
         *[F.sum(f"_{c}").alias(f"total_{c}") for c in X.COST_PARTS],
         X.ratio(F.sum("_cost"), F.sum("_distance"), 4).alias("avg_cost_per_km"),
         F.sum("_delivered").alias("delivered_count"),
