@@ -117,11 +117,12 @@ def with_descriptions(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_tables(m: Model, root: str) -> None:
-    """Write the five tables under ``root``, replacing earlier output.
+    """Write the five tables under ``root``, which must not exist yet.
 
     costs gain ``total_cost`` (always recomputed). shipments are laid out by
     dispatch year and sorted by date inside each file, so year filters prune
-    directories and date filters skip row groups.
+    directories and date filters skip row groups. To replace a layer as a
+    whole, write a new version with :mod:`haulwise.sources.layers`.
     """
     for name, df in m.tables().items():
         if name == "costs":
@@ -133,9 +134,9 @@ def write_tables(m: Model, root: str) -> None:
             writer_df = (df.withColumn("dispatch_year", F.year("shipment_date"))
                          .repartition("dispatch_year", "shipment_id")
                          .sortWithinPartitions("shipment_date"))
-            writer_df.write.mode("overwrite").partitionBy("dispatch_year").parquet(path)
+            writer_df.write.partitionBy("dispatch_year").parquet(path)
         else:
-            writer_df.write.mode("overwrite").parquet(path)
+            writer_df.write.parquet(path)
 
 
 def read_written_model(spark: SparkSession, root: str) -> Model:
