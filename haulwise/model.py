@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -23,10 +23,15 @@ class Model:
     def with_tables(self, **tables: DataFrame) -> "Model":
         return replace(self, **tables)
 
-    def unique_shipments(self) -> DataFrame:
-        """Each shipment_id once. Rows sharing a shipment_id are copies, so any
-        survivor is right; the aggregate collapses copies map-side first."""
-        return self.shipments.dropDuplicates(["shipment_id"])
+    def unique_shipments(self, where: Column | None = None) -> DataFrame:
+        """Each shipment_id once, optionally only those matching ``where``.
+
+        Rows sharing a shipment_id are copies, so any survivor is right and a
+        row filter may run before the de-duplication, where it reaches the
+        Parquet scan. The aggregate collapses copies map-side first.
+        """
+        s = self.shipments if where is None else self.shipments.where(where)
+        return s.dropDuplicates(["shipment_id"])
 
     def unique_delays(self) -> DataFrame:
         """Each delay_id once (rows sharing a delay_id are copies)."""

@@ -15,7 +15,7 @@ time once it has measured the side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions import exprs as X
@@ -61,12 +61,16 @@ KPI_SUMMARY_DDL = (
     "data_to date"
 )
 
-CARRIER_ATTRS = ["carrier_id", "carrier_name", "carrier_type",
-                 F.col("country_code").alias("carrier_country")]
 ROUTE_ATTRS = ["route_id", "origin_city", "origin_country", "dest_city", "dest_country",
                "distance_km", "route_type"]
 
 
+def carrier_attrs() -> list:
+    """Carrier columns the views carry, country renamed to carrier_country."""
+    return ["carrier_id", "carrier_name", "carrier_type",
+            F.col("country_code").alias("carrier_country")]
+
+
 def costs_per_shipment(costs: DataFrame) -> DataFrame:
     """Per shipment_id: number of cost rows and sums of totals and parts.
 
@@ -101,13 +105,14 @@ def delays_per_shipment(delays: DataFrame) -> DataFrame:
     )
 
 
-def shipment_facts(m: Model, with_delays: bool = False) -> DataFrame:
+def shipment_facts(m: Model, with_delays: bool = False, where: Column | None = None) -> DataFrame:
     """Unique shipments with their per-shipment cost (and delay) aggregates.
 
-    Shipments without cost rows are kept with ``cost_rows`` 0. All inputs are
-    partitioned by shipment_id, so the joins add no shuffle of their own.
+    Shipments without cost rows are kept with ``cost_rows`` 0; ``where``
+    filters shipment rows before anything else. All inputs are partitioned by
+    shipment_id, so the joins add no shuffle of their own.
     """
-    f = m.unique_shipments().join(costs_per_shipment(m.costs), "shipment_id", "left")
+    f = m.unique_shipments(where).join(costs_per_shipment(m.costs), "shipment_id", "left")
     f = f.withColumn("cost_rows", F.coalesce(F.col("cost_rows"), F.lit(0)))
     if with_delays:
         f = f.join(delays_per_shipment(m.delays), "shipment_id", "left").withColumn(
@@ -115,6 +120,11 @@ def shipment_facts(m: Model, with_delays: bool = False) -> DataFrame:
     return f
 
 
+def live_status() -> Column:
+    """Status neither NULL nor 'cancelled' nor 'lost' (exact text)."""
+    return F.col("status").isNotNull() & ~F.col("status").isin("cancelled", "lost")
+
+
 def _periods(date_col: str = "shipment_date") -> list:
     return [
         X.month_start(date_col).alias("shipment_month"),
@@ -129,12 +139,10 @@ def cost_per_km(m: Model) -> DataFrame:
     Live means status neither NULL nor 'cancelled' nor 'lost'; costed means a
     cost row with total above 0. One row per shipment and cost row.
     """
-    live = m.unique_shipments().where(
-        F.col("status").isNotNull() & ~F.col("status").isin("cancelled", "lost")
-    )
+    live = m.unique_shipments(live_status())
     costs = m.costs.select("shipment_id", *X.COST_PARTS).withColumn("total_cost", X.total_cost())
     rows = (
-        live.join(m.carriers.select(*CARRIER_ATTRS), "carrier_id")
+        live.join(m.carriers.select(*carrier_attrs()), "carrier_id")
         .join(m.routes.select(*ROUTE_ATTRS), "route_id")
         .join(costs.where(F.col("total_cost") > 0), "shipment_id")
     )
@@ -154,9 +162,9 @@ def on_time_rows(m: Model) -> DataFrame:
     routes drop. The month is that of dispatch, not delivery.
     """
     a, e = F.col("actual_delivery"), F.col("expected_delivery")
-    delivered = m.unique_shipments().where(F.col("status") == "delivered")
+    delivered = m.unique_shipments(F.col("status") == "delivered")
     rows = (
-        delivered.join(m.carriers.select(*CARRIER_ATTRS), "carrier_id")
+        delivered.join(m.carriers.select(*carrier_attrs()), "carrier_id")
         .join(m.routes.select(*ROUTE_ATTRS), "route_id")
     )
     out = rows.select(
@@ -175,31 +183,27 @@ def _rate(on_time: str, rows: str):
 def on_time(m: Model) -> DataFrame:
     """The on-time view: each delivery with its carrier, route and month rates.
 
-    The three rates come from one grouping-sets aggregate over the rows (a
-    small result, one row per carrier, route and month) joined back, instead
-    of three windows that would each put a whole carrier into one task.
+    The rates come from counts at (carrier, route, month) grain, a table
+    bounded by the dimensions rather than by the data. Carrier, route and
+    month totals are taken from it and attached to each grain cell, so the
+    delivery rows are joined back once, on all three keys (which also spreads
+    a busy carrier over many tasks). A window per carrier would instead put
+    each carrier's deliveries into one task.
     """
     rows = on_time_rows(m)
-    rates = rows.groupingSets(
-        [["carrier_id"], ["route_id"], ["shipment_month"]],
-        "carrier_id", "route_id", "shipment_month",
-    ).agg(
-        F.sum("is_on_time").alias("_on_time"), F.count(F.lit(1)).alias("_rows"),
-        F.grouping_id().alias("_gid"),
-    ).select("carrier_id", "route_id", "shipment_month", "_gid",
-             _rate("_on_time", "_rows").alias("_rate"))
-    # grouping_id bits follow (carrier_id, route_id, shipment_month); a set
-    # bit marks a column that is aggregated away.
-    by_carrier = rates.where(F.col("_gid") == 3).select(
-        "carrier_id", F.col("_rate").alias("carrier_on_time_rate_pct"))
-    by_route = rates.where(F.col("_gid") == 5).select(
-        "route_id", F.col("_rate").alias("route_on_time_rate_pct"))
-    by_month = rates.where(F.col("_gid") == 6).select(
-        "shipment_month", F.col("_rate").alias("monthly_on_time_rate_pct"))
-    out = (rows.join(by_carrier, "carrier_id", "left")
-           .join(by_route, "route_id", "left")
-           .join(by_month, "shipment_month", "left"))
-    return X.conform(out, ON_TIME_DDL)
+    keys = ["carrier_id", "route_id", "shipment_month"]
+    cells = rows.groupBy(*keys).agg(
+        F.sum("is_on_time").alias("_on_time"), F.count(F.lit(1)).alias("_rows"))
+
+    def rate(key: str, name: str) -> DataFrame:
+        return cells.groupBy(key).agg(
+            _rate(F.sum("_on_time"), F.sum("_rows")).alias(name))
+
+    cell_rates = (cells.select(*keys)
+                  .join(rate("carrier_id", "carrier_on_time_rate_pct"), "carrier_id")
+                  .join(rate("route_id", "route_on_time_rate_pct"), "route_id")
+                  .join(rate("shipment_month", "monthly_on_time_rate_pct"), "shipment_month"))
+    return X.conform(rows.join(cell_rates, keys, "left"), ON_TIME_DDL)
 
 
 MONTHLY_KEYS = ["month", "year", "month_num", "carrier_id", "carrier_name", "carrier_type",
@@ -220,7 +224,7 @@ def monthly_trends(m: Model, dedupe_delays: bool = False) -> DataFrame:
     and route type, ordered by month, origin and destination country.
     """
     f = shipment_facts(m, with_delays=True).where(F.col("cost_rows") > 0)
-    f = (f.join(m.carriers.select(*CARRIER_ATTRS), "carrier_id")
+    f = (f.join(m.carriers.select(*carrier_attrs()), "carrier_id")
          .join(m.routes.select(*ROUTE_ATTRS), "route_id"))
     rep = F.lit(1) if dedupe_delays else F.greatest(F.col("n_delays"), F.lit(1))
     rows = (F.col("cost_rows") * rep).cast("decimal(20,0)")
@@ -289,10 +293,8 @@ def kpi_summary(m: Model, dedupe_delays: bool = False) -> DataFrame:
     default sums and averages repeat once per delay, as the row-level join
     weighs them; ``dedupe_delays=True`` counts each shipment and cost row once.
     """
-    f = shipment_facts(m, with_delays=True).where(
-        (F.col("cost_rows") > 0) & F.col("status").isNotNull()
-        & ~F.col("status").isin("cancelled", "lost")
-    ).join(m.routes.select("route_id", "distance_km"), "route_id")
+    f = shipment_facts(m, with_delays=True, where=live_status()).where(F.col("cost_rows") > 0).join(
+        m.routes.select("route_id", "distance_km"), "route_id")
     rep = F.lit(1) if dedupe_delays else F.greatest(F.col("n_delays"), F.lit(1))
     rows = (F.col("cost_rows") * rep).cast("decimal(20,0)")
     delivered = F.col("status") == "delivered"
