@@ -57,6 +57,11 @@ def write_clean(spark: SparkSession, raw: Model, base: str | None = None) -> str
     return layers.write_objects(spark, _base(spark, "clean", base), objects, described=TABLES)
 
 
+def stored_clean_model(spark: SparkSession, raw: Model, base: str | None = None) -> Model:
+    """Cleanse ``raw``, store the clean layer, and return it read back."""
+    return _stored_model(spark, write_clean(spark, raw, base))
+
+
 def cleanse_model(spark: SparkSession, root: str) -> DataFrame:
     """Repair the raw tables in their fixed order, store the clean layer, and
     report what remains (read back from the stored tables)."""

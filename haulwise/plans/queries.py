@@ -78,7 +78,12 @@ def audit_raw_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_clean_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The same audit over the cleansed tables."""
+    """The same audit over the cleansed tables.
+
+    One plan: the audit branches share the cleansing's shuffles, which Spark
+    runs once and reuses. To audit a stored clean layer instead, pass
+    :func:`layers.stored_clean_model` to :func:`quality.audit`.
+    """
     return Q.audit(C.cleanse(_model(spark, root)))
 
 

@@ -44,14 +44,13 @@ LOAD_TIME_COLUMN = {
 def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema, keeping every row.
 
-    Only the declared columns are returned, so a partition column added by
+    The schema is given to the reader, so no file footers are read to infer
+    it. Only the declared columns are returned: a partition column added by
     :func:`write_tables` or a stale ``total_cost`` in a feed is ignored.
     """
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).schema(schemas.schema(name))
     if fmt == "csv":
-        reader = reader.option("header", "true").schema(schemas.schema(name))
-    elif fmt == "json":
-        reader = reader.schema(schemas.schema(name))
+        reader = reader.option("header", "true")
     df = reader.load(path)
     return df.select(*[
         F.col(c).cast(t).alias(c) for c, t, _ in schemas.table_columns(name)
