@@ -96,8 +96,14 @@ def _cost_checks(m: Model) -> DataFrame:
 
 
 def _missing_cost(m: Model) -> DataFrame:
+    """Non-cancelled shipment rows without any cost row.
+
+    The cost side is reduced to distinct shipment_ids first (combined
+    map-side), so a shipment with a huge number of cost rows cannot pile up in
+    the anti join's build side, which adaptive execution cannot split.
+    """
     live = m.shipments.select("shipment_id").where(F.col("status") != "cancelled")
-    costed = m.costs.select("shipment_id")
+    costed = m.costs.select("shipment_id").distinct()
     return live.join(costed, "shipment_id", "left_anti").agg(
         F.count(F.lit(1)).alias("missing_cost")
     )
@@ -173,9 +179,119 @@ def audit(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Which fused pass answers each check, and the column it fills.
+_CHECK_SOURCE = {
+    NULL_WEIGHT: (_shipment_row_checks, "null_weight"),
+    DELIVERED_NO_DATE: (_shipment_row_checks, "delivered_no_date"),
+    MISSING_COST: (_missing_cost, "missing_cost"),
+    BAD_DISTANCE: (_route_checks, "bad_distance"),
+    NEGATIVE_WEIGHT: (_shipment_row_checks, "negative_weight"),
+    OVERWEIGHT: (_shipment_row_checks, "overweight"),
+    NEGATIVE_COST: (_cost_checks, "negative_cost"),
+    ACTUAL_BEFORE: (_shipment_row_checks, "actual_before"),
+    EXPECTED_BEFORE: (_shipment_row_checks, "expected_before"),
+    DUPLICATE_COSTS: (_cost_checks, "duplicate_costs"),
+    NEAR_DUPLICATES: (_near_duplicate_checks, "near_duplicates"),
+    ORPHAN_CARRIER: (_shipment_row_checks, "orphan_carrier"),
+    ORPHAN_ROUTE: (_shipment_row_checks, "orphan_route"),
+    ORPHAN_DELAY: (_delay_checks, "orphan_delay"),
+    INACTIVE_CARRIER: (_shipment_row_checks, "inactive_carrier"),
+    DELAY_NOT_LATE: (_delay_checks, "delay_not_late"),
+}
+
+
 def audit_check(m: Model, check_name: str) -> DataFrame:
-    """One audit check as a one-row (check_name, issue_count) frame."""
-    return audit(m).where(F.col("check_name") == check_name)
+    """One audit check as a one-row (check_name, issue_count) frame.
+
+    Only the pass that answers this check runs.
+    """
+    source, col = _CHECK_SOURCE[check_name]
+    return _as_rows(source(m), {check_name: col})
+
+
+def dq_null_weight(m: Model) -> DataFrame:
+    """Shipment rows without a weight."""
+    return audit_check(m, NULL_WEIGHT)
+
+
+def dq_delivered_without_date(m: Model) -> DataFrame:
+    """Delivered shipment rows without a delivery date."""
+    return audit_check(m, DELIVERED_NO_DATE)
+
+
+def dq_missing_cost(m: Model) -> DataFrame:
+    """Non-cancelled shipment rows without any cost row (lost ones count)."""
+    return audit_check(m, MISSING_COST)
+
+
+def dq_bad_distance(m: Model) -> DataFrame:
+    """Routes whose distance is 0, negative or missing."""
+    return audit_check(m, BAD_DISTANCE)
+
+
+def dq_negative_weight(m: Model) -> DataFrame:
+    """Negative weights with their smallest and largest value."""
+    return negative_weight_stats(m.shipments)
+
+
+def dq_overweight(m: Model) -> DataFrame:
+    """Shipment rows heavier than 40,000 kg."""
+    return audit_check(m, OVERWEIGHT)
+
+
+def dq_negative_cost(m: Model) -> DataFrame:
+    """Cost rows with any negative component."""
+    return audit_check(m, NEGATIVE_COST)
+
+
+def dq_actual_before_shipment(m: Model) -> DataFrame:
+    """Shipment rows delivered before dispatch."""
+    return audit_check(m, ACTUAL_BEFORE)
+
+
+def dq_expected_before_shipment(m: Model) -> DataFrame:
+    """Shipment rows promised before dispatch."""
+    return audit_check(m, EXPECTED_BEFORE)
+
+
+def dq_duplicate_costs(m: Model) -> DataFrame:
+    """shipment_ids with more than one cost row."""
+    return audit_check(m, DUPLICATE_COSTS)
+
+
+def dq_top_duplicate_costs(m: Model, n: int = 20) -> DataFrame:
+    """The shipment_ids with the most cost rows."""
+    return top_duplicate_costs(m.costs, n)
+
+
+def dq_near_duplicate_shipments(m: Model) -> DataFrame:
+    """Groups of shipment rows equal in carrier, route, date and weight."""
+    return audit_check(m, NEAR_DUPLICATES)
+
+
+def dq_orphan_carrier(m: Model) -> DataFrame:
+    """Shipment rows whose carrier does not exist (NULL included)."""
+    return audit_check(m, ORPHAN_CARRIER)
+
+
+def dq_orphan_route(m: Model) -> DataFrame:
+    """Shipment rows whose route does not exist (NULL included)."""
+    return audit_check(m, ORPHAN_ROUTE)
+
+
+def dq_orphan_delay(m: Model) -> DataFrame:
+    """Delay rows whose shipment does not exist."""
+    return audit_check(m, ORPHAN_DELAY)
+
+
+def dq_inactive_carrier(m: Model) -> DataFrame:
+    """Shipment rows of inactive carriers."""
+    return audit_check(m, INACTIVE_CARRIER)
+
+
+def dq_delay_not_late(m: Model) -> DataFrame:
+    """Delay and shipment row pairs whose shipment was not late."""
+    return audit_check(m, DELAY_NOT_LATE)
 
 
 def negative_weight_stats(shipments: DataFrame) -> DataFrame:
@@ -199,6 +315,16 @@ def top_duplicate_costs(costs: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def dq_summary(m: Model) -> DataFrame:
+    """Alias of :func:`summary`."""
+    return summary(m)
+
+
+def dq_report(m: Model) -> DataFrame:
+    """Alias of :func:`audit`."""
+    return audit(m)
+
+
 def summary(m: Model) -> DataFrame:
     """One-row overview: totals with null, negative and duplicated-cost counts.
 
@@ -248,37 +374,36 @@ MAX_LENGTH = {
 }
 
 
-def row_rule_violations(m: Model) -> DataFrame:
-    """Every (table, row, broken rule) of the declared row rules.
-
-    One scan per table: each row builds the array of rules it breaks, and
+def validate_rows(df: DataFrame, name: str) -> DataFrame:
+    """(table_name, row_id, rule) for every declared rule a row of table
+    ``name`` breaks: one scan; each row builds the array of rules it breaks and
     ``explode`` emits one output row per broken rule. A NULL value breaks only
-    its NOT NULL rule.
-    """
+    its NOT NULL rule."""
     from haulwise.sources import schemas
 
-    out = []
-    for name, df in m.tables().items():
-        key = df.columns[0]
-        rules = []
-        for col, _, _ in schemas.table_columns(name):
-            if col not in NULLABLE.get(name, set()):
-                rules.append(F.when(F.col(col).isNull(), F.lit(f"{col}:not_null")))
-        for col, values in ALLOWED.get(name, {}).items():
-            rules.append(F.when(~F.col(col).isin(*values), F.lit(f"{col}:allowed")))
-        for col, lo, strict in RANGES.get(name, []):
-            bad = F.col(col) <= lo if strict else F.col(col) < lo
-            rules.append(F.when(bad, F.lit(f"{col}:range")))
-        for col, n in MAX_LENGTH.get(name, {}).items():
-            rules.append(F.when(F.char_length(col) > n, F.lit(f"{col}:length")))
-        out.append(
-            df.select(
-                F.lit(name).alias("table_name"),
-                F.col(key).cast("bigint").alias("row_id"),
-                F.explode(F.array_compact(F.array(*rules))).alias("rule"),
-            )
-        )
-    return reduce(DataFrame.unionByName, out)
+    key = df.columns[0]
+    rules = []
+    for col, _, _ in schemas.table_columns(name):
+        if col not in NULLABLE.get(name, set()):
+            rules.append(F.when(F.col(col).isNull(), F.lit(f"{col}:not_null")))
+    for col, values in ALLOWED.get(name, {}).items():
+        rules.append(F.when(~F.col(col).isin(*values), F.lit(f"{col}:allowed")))
+    for col, lo, strict in RANGES.get(name, []):
+        bad = F.col(col) <= lo if strict else F.col(col) < lo
+        rules.append(F.when(bad, F.lit(f"{col}:range")))
+    for col, n in MAX_LENGTH.get(name, {}).items():
+        rules.append(F.when(F.char_length(col) > n, F.lit(f"{col}:length")))
+    return df.select(
+        F.lit(name).alias("table_name"),
+        F.col(key).cast("bigint").alias("row_id"),
+        F.explode(F.array_compact(F.array(*rules))).alias("rule"),
+    )
+
+
+def row_rule_violations(m: Model) -> DataFrame:
+    """Every (table, row, broken rule) of the declared row rules, all tables."""
+    return reduce(DataFrame.unionByName,
+                  [validate_rows(df, name) for name, df in m.tables().items()])
 
 
 # (table, column) pairs whose values must be unique and present.
@@ -288,6 +413,11 @@ UNIQUE_KEYS = [
 ]
 
 
+def validate_keys(m: Model) -> DataFrame:
+    """Alias of :func:`duplicate_keys`."""
+    return duplicate_keys(m)
+
+
 def duplicate_keys(m: Model) -> DataFrame:
     """Key values stored more than once, and NULL keys, per checked column."""
     tables = m.tables()
@@ -303,6 +433,11 @@ def duplicate_keys(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
+def validate_foreign_keys(m: Model) -> DataFrame:
+    """Alias of :func:`foreign_key_violations`."""
+    return foreign_key_violations(m)
+
+
 def foreign_key_violations(m: Model) -> DataFrame:
     """Rows whose non-NULL reference matches no parent key, one row per copy."""
     refs = [

@@ -321,3 +321,10 @@ def kpi_summary(m: Model, dedupe_delays: bool = False) -> DataFrame:
         F.max("shipment_date").alias("data_to"),
     )
     return X.conform(out, KPI_SUMMARY_DDL)
+
+
+# The views under the names reports use for them.
+vw_cost_per_km = cost_per_km
+vw_on_time_rate = on_time
+vw_monthly_trends = monthly_trends
+vw_kpi_summary = kpi_summary

@@ -106,6 +106,26 @@ def open_snapshot(spark: SparkSession, base: str | None = None) -> dict[str, Dat
     return objects
 
 
+def import_snapshot(spark: SparkSession, source: str | Model, base: str | None = None,
+                    jdbc_properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Full import or refresh of the nine reporting objects.
+
+    ``source`` is a folder of raw table files, a ``jdbc:`` URL (read with
+    :func:`haulwise.sources.io.load_model_jdbc` and ``jdbc_properties``), or a
+    :class:`Model`. Returns the committed objects, registered by name.
+    """
+    if isinstance(source, Model):
+        raw = source
+    elif source.startswith("jdbc:"):
+        from haulwise.sources.io import load_model_jdbc
+
+        raw = load_model_jdbc(spark, source, jdbc_properties or {})
+    else:
+        raw = load_model(spark, source)
+    refresh_snapshot(spark, raw, base)
+    return open_snapshot(spark, base)
+
+
 def refresh_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the reporting snapshot; one row per stored object."""
     version = refresh_snapshot(spark, load_model(spark, root))

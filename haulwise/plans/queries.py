@@ -92,6 +92,88 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.summary(_model(spark, root))
 
 
+# --- Single audit checks -----------------------------------------------------
+
+def dq_null_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows without a weight."""
+    return Q.dq_null_weight(_model(spark, root))
+
+
+def dq_delivered_without_date(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered shipment rows without a delivery date."""
+    return Q.dq_delivered_without_date(_model(spark, root))
+
+
+def dq_missing_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Non-cancelled shipment rows without any cost row."""
+    return Q.dq_missing_cost(_model(spark, root))
+
+
+def dq_bad_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Routes whose distance is 0, negative or missing."""
+    return Q.dq_bad_distance(_model(spark, root))
+
+
+def dq_negative_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Negative weights with their smallest and largest value."""
+    return Q.dq_negative_weight(_model(spark, root))
+
+
+def dq_overweight(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows heavier than 40,000 kg."""
+    return Q.dq_overweight(_model(spark, root))
+
+
+def dq_negative_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cost rows with any negative component."""
+    return Q.dq_negative_cost(_model(spark, root))
+
+
+def dq_actual_before_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows delivered before dispatch."""
+    return Q.dq_actual_before_shipment(_model(spark, root))
+
+
+def dq_expected_before_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows promised before dispatch."""
+    return Q.dq_expected_before_shipment(_model(spark, root))
+
+
+def dq_duplicate_costs(spark: SparkSession, root: str) -> DataFrame:
+    """shipment_ids with more than one cost row."""
+    return Q.dq_duplicate_costs(_model(spark, root))
+
+
+def dq_near_duplicate_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of shipment rows equal in carrier, route, date and weight."""
+    return Q.dq_near_duplicate_shipments(_model(spark, root))
+
+
+def dq_orphan_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows whose carrier does not exist."""
+    return Q.dq_orphan_carrier(_model(spark, root))
+
+
+def dq_orphan_route(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows whose route does not exist."""
+    return Q.dq_orphan_route(_model(spark, root))
+
+
+def dq_orphan_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Delay rows whose shipment does not exist."""
+    return Q.dq_orphan_delay(_model(spark, root))
+
+
+def dq_inactive_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows of inactive carriers."""
+    return Q.dq_inactive_carrier(_model(spark, root))
+
+
+def dq_delay_not_late(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and shipment row pairs whose shipment was not late."""
+    return Q.dq_delay_not_late(_model(spark, root))
+
+
 # --- Cleansing ----------------------------------------------------------------
 
 def fix_negative_weights(spark: SparkSession, root: str) -> DataFrame:
