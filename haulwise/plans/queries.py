@@ -36,6 +36,18 @@ def costs_with_total(spark: SparkSession, root: str) -> DataFrame:
     return C.with_total_cost(_model(spark, root).costs)
 
 
+def assign_load_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows numbered 1, 2, ... in load order (load time, then id).
+
+    The surrogate key a loader gives rows that arrive without one; numbering
+    is range-partitioned, so no task holds the whole table.
+    """
+    from haulwise.sources.io import assign_ids
+
+    s = _model(spark, root).shipments
+    return assign_ids(s, "load_id", ["created_at", "shipment_id"]).select("load_id", *s.columns)
+
+
 # --- Quality ------------------------------------------------------------------
 
 def row_rule_violations(spark: SparkSession, root: str) -> DataFrame:

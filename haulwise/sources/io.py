@@ -79,14 +79,18 @@ def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int = 1,
                partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the row count of all earlier partitions. Only the per
-    partition counts (one row per partition, a bound fixed by ``partitions``)
-    are broadcast. ``order_by`` should be unique for a deterministic result.
+    Rows are range-partitioned on the order and stored once with a reliable
+    checkpoint in the shared folder: the range boundaries come from sampling,
+    so the per-partition counts and the numbering must read the same stored
+    partitioning. Each partition is then numbered on its own and shifted by
+    the row count of all earlier partitions; only those counts (one row per
+    partition, a bound fixed by ``partitions``) are broadcast. ``order_by``
+    should be unique for a deterministic result.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    ranged = checkpoint(
+        df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -104,6 +108,15 @@ def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int = 1,
     ).drop("_part", "_rn", "_offset")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a reliable checkpoint below the shared folder and
+    return it with its lineage cut (survives lost executors)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/haulwise/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def with_descriptions(df: DataFrame, name: str) -> DataFrame:
     """Attach the declared column descriptions as field metadata."""
     desc = {c: d for c, _, d in schemas.table_columns(name)}
