@@ -78,10 +78,9 @@ def refresh_snapshot(spark: SparkSession, raw: Model, base: str | None = None) -
     """
     path = layers.new_version(_base(spark, "snapshot", base))
     clean = C.cleanse(raw)
-    for name, df in clean.tables().items():
-        if name == "costs":
-            df = C.with_total_cost(df)
-        layers.write_object(path, name, df, described=True)
+    tables = dict(clean.tables())
+    tables["costs"] = C.with_total_cost(clean.costs)
+    layers.write_all(path, tables, described=TABLES)
     stored = _stored_model(spark, path)
     views = {
         "vw_cost_per_km": V.cost_per_km(stored),
@@ -89,8 +88,7 @@ def refresh_snapshot(spark: SparkSession, raw: Model, base: str | None = None) -
         "vw_monthly_trends": V.monthly_trends(stored),
         "vw_kpi_summary": V.kpi_summary(stored),
     }
-    for name, df in views.items():
-        layers.write_object(path, name, df)
+    layers.write_all(path, views)
     return layers.commit(spark, path, list(TABLES) + list(views))
 
 
