@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # never part of it.
 COST_PARTS = ("fuel_cost", "toll_cost", "labour_cost", "other_cost")
 
-# Allowed values of the enumerated columns, exactly as the source schema
+# Allowed values of the enumerated columns, exactly as the declared schema
 # declares them (case and spaces count).
 CARRIER_TYPES = ("road", "rail", "air", "sea")
 ROUTE_TYPES = ("domestic", "international")

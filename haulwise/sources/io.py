@@ -2,7 +2,7 @@
 
 * :func:`load_table` is a typed bulk load (Parquet, CSV, JSON or ORC) with the
   declared schema; no row is rejected.
-* :func:`apply_defaults` fills columns a feed omits, as the source schema's
+* :func:`apply_defaults` fills columns a feed omits, as the declared schema's
   defaults would.
 * :func:`assign_ids` numbers rows consecutively in load order without pulling
   them through one task.
@@ -26,7 +26,7 @@ from haulwise.functions.exprs import total_cost
 from haulwise.model import Model, table_path
 from haulwise.sources import schemas
 
-# Defaults the source schema supplies for omitted columns. The load time
+# Defaults the declared schema supplies for omitted columns. The load time
 # columns take the ``as_of`` literal of the load.
 COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "carriers": {"is_active": True},

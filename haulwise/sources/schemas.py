@@ -1,7 +1,7 @@
 """Declared schemas of the five freight tables, with column descriptions.
 
 Keys are ``bigint`` so ids can pass 2^31. Every column is nullable in the raw
-layer: the source rules (NOT NULL, allowed values, ranges, lengths) are
+layer: the declared rules (NOT NULL, allowed values, ranges, lengths) are
 reported by :mod:`haulwise.operators.quality`, never enforced on load, so no
 row is silently rejected.
 """
