@@ -66,3 +66,27 @@ def test_late_alerts_once_per_shipment(spark, data_dir, tmp_path):
     got = spark.read.parquet(table)
     assert got.count() == got.select("shipment_id").distinct().count() > 0
     assert got.where("days_late <= 0").count() == 0
+
+
+def test_monthly_cost_totals_count_late_rows_once(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from haulwise.functions import exprs as X
+
+    m = load_model(spark, f"{data_dir}/sf0.001")
+    # Rows booked long after dispatch arrive in the second file, with a resent copy.
+    late = F.col("cost_id") % 5 == 0
+    early, late_rows = m.costs.where(~late), m.costs.where(late)
+    src = tmp_path / "feed"
+    early.coalesce(1).write.parquet(str(src / "a"))
+    table, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    S.run_until_caught_up(S.monthly_cost_totals(
+        S.read_stream(spark, "costs", str(src / "*")), m.shipments, table, ck))
+    late_rows.unionByName(late_rows.limit(3)).coalesce(1).write.parquet(str(src / "b"))
+    S.run_until_caught_up(S.monthly_cost_totals(
+        S.read_stream(spark, "costs", str(src / "*")), m.shipments, table, ck))
+    months = m.unique_shipments().select("shipment_id", X.month_start("shipment_date").alias("month"))
+    want = m.costs.join(months, "shipment_id").groupBy("month").agg(
+        F.count(F.lit(1)), F.sum(X.total_cost()))
+    got = S.read_totals(spark, table).select("month", "cost_rows", "total_cost")
+    assert rows_of(got.collect()) == rows_of(want.collect())
