@@ -1,5 +1,8 @@
 """Physical plans stay inside the JVM and avoid pairwise blow-ups."""
 
+import contextlib
+import io
+
 import pytest
 
 from haulwise.plans import forecasts, queries
@@ -12,7 +15,11 @@ PLAN_JOBS = [
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
@@ -31,4 +38,5 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     df = queries.on_time_view(spark, f"{data_dir}/sf0.001")
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,delivered)" in plan
-    assert "volume_m3" not in plan
+    read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert read_schemas and all("volume_m3" not in line for line in read_schemas)
