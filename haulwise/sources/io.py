@@ -35,6 +35,15 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "costs": {"toll_cost": 0, "other_cost": 0, "currency": "EUR"},
     "delays": {"delay_cost": 0},
 }
+# CSV feeds: a header line, padding kept (names may be padded on purpose),
+# load times to the microsecond.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+JSON_OPTIONS = {"timestampNTZFormat": CSV_OPTIONS["timestampNTZFormat"]}
 LOAD_TIME_COLUMN = {
     "carriers": "created_at", "routes": "created_at", "shipments": "created_at",
     "costs": "recorded_at", "delays": "reported_at",
@@ -50,7 +59,9 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """
     reader = spark.read.format(fmt).schema(schemas.schema(name))
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
+    elif fmt == "json":
+        reader = reader.options(**JSON_OPTIONS)
     df = reader.load(path)
     return df.select(*[
         F.col(c).cast(t).alias(c) for c, t, _ in schemas.table_columns(name)
