@@ -342,6 +342,16 @@ def cost_component_mix_by_carrier_type(spark: SparkSession, root: str) -> DataFr
     return A.cost_component_mix_by_carrier_type(_model(spark, root))
 
 
+def cost_currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cost rows and amounts per currency label, flagging labels other than EUR."""
+    return A.cost_currency_mix(_model(spark, root))
+
+
+def late_entries_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Late-entered shipments and late-booked cost rows per dispatch month."""
+    return A.late_entries_by_month(_model(spark, root))
+
+
 # --- Measures -----------------------------------------------------------------
 
 def kpi_measures_overall(spark: SparkSession, root: str) -> DataFrame:
