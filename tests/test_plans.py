@@ -40,3 +40,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,delivered)" in plan
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("volume_m3" not in line for line in read_schemas)
+
+
+def test_year_slice_reaches_the_scan(spark, data_dir):
+    plan = plan_of(queries.year_slice_measures(spark, f"{data_dir}/sf0.001"))
+    assert "GreaterThanOrEqual(shipment_date,2024-01-01)" in plan
