@@ -38,41 +38,56 @@ def fix_negative_weights(shipments: DataFrame) -> DataFrame:
     return shipments.withColumn("weight_kg", F.when(w < 0, F.abs(w)).otherwise(w))
 
 
-def _median_cents(weight: str = "weight_kg"):
-    """Exact interpolated median of a decimal(10,2) column, rounded half up.
-
-    The median is taken over integer cents: the interpolated middle of two
-    integers is exact in a double (a whole or a half), so rounding it gives
-    the half-up result that the decimal median has. Spark's ``percentile``
-    keeps a count per distinct value, so memory follows the number of
-    distinct weights, not the number of rows.
+def _cents(weight: str = "weight_kg"):
+    return (F.col(weight) * 100).cast("bigint")
+
+
+def _median_money(cents: str = "cents", freq: str | None = None):
+    """Exact interpolated median of integer cents, rounded half up, as money.
+
+    The middle of two integers is exact in a double (a whole or a half), so
+    rounding it gives the half-up result the decimal median has. Spark's
+    ``percentile`` keeps a count per distinct value (weighted by ``freq`` when
+    given) and merges partial results, so memory follows the number of
+    distinct weights, not rows.
     """
-    cents = (F.col(weight) * 100).cast("bigint")
-    return (F.round(F.percentile(cents, 0.5), 0).cast("decimal(14,0)") / 100).cast(X.MONEY)
+    q = F.percentile(cents, 0.5) if freq is None else F.percentile(cents, 0.5, F.col(freq))
+    return (F.round(q, 0).cast("decimal(14,0)") / 100).cast(X.MONEY)
+
+
+def weight_histogram(shipments: DataFrame) -> DataFrame:
+    """(cargo_type, cents, n): how many shipments carry each weight per cargo
+    type; ``cents`` is NULL for shipments without a weight. Expects each
+    shipment once. Combined map-side, its size follows distinct weights."""
+    return shipments.groupBy("cargo_type", _cents().alias("cents")).agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def weight_medians(shipments: DataFrame) -> DataFrame:
     """(cargo_type, median_weight, shipment_count) over known weights.
 
     Expects each shipment once with signs already corrected. NULL cargo_type
-    forms its own group; a type without a known weight has no row.
+    forms its own group; a type with no known weight has no row.
     """
-    known = shipments.where(F.col("weight_kg").isNotNull())
+    known = weight_histogram(shipments).where(F.col("cents").isNotNull())
     return known.groupBy("cargo_type").agg(
-        _median_cents().alias("median_weight"),
-        F.count(F.lit(1)).alias("shipment_count"),
+        _median_money("cents", "n").alias("median_weight"),
+        F.sum("n").cast("bigint").alias("shipment_count"),
     )
 
 
+def _group_medians(hist: DataFrame) -> DataFrame:
+    return hist.where(F.col("cents").isNotNull() & F.col("cargo_type").isNotNull()).groupBy(
+        "cargo_type").agg(_median_money("cents", "n").alias("_group_median"))
+
+
 def impute_group_median(shipments: DataFrame) -> DataFrame:
     """Fill NULL weights with the median of their cargo type.
 
     Expects each shipment once. A NULL cargo_type never matches a median. The
     median table has one row per cargo type.
     """
-    medians = weight_medians(shipments).where(F.col("cargo_type").isNotNull()).select(
-        "cargo_type", F.col("median_weight").alias("_group_median")
-    )
+    medians = _group_medians(weight_histogram(shipments))
     return shipments.join(medians, "cargo_type", "left").withColumn(
         "weight_kg", F.coalesce(F.col("weight_kg"), F.col("_group_median"))
     ).drop("_group_median").select(*shipments.columns)
@@ -83,23 +98,40 @@ def impute_global_median(shipments: DataFrame) -> DataFrame:
 
     If no weight is known the weights stay NULL.
     """
-    overall = shipments.where(F.col("weight_kg").isNotNull()).agg(_median_cents())
+    hist = weight_histogram(shipments).where(F.col("cents").isNotNull())
+    overall = hist.agg(_median_money("cents", "n"))
     return shipments.withColumn(
         "weight_kg", F.coalesce(F.col("weight_kg"), overall.scalar())
     )
 
 
 def impute_missing_weights(shipments: DataFrame) -> DataFrame:
-    """Sign fix, then cargo-type median, then overall median (each shipment once)."""
-    return impute_global_median(impute_group_median(fix_negative_weights(shipments)))
+    """Sign fix, then cargo-type median, then overall median (each shipment once).
+
+    Both medians come from one weight histogram: the overall median is taken
+    over the known weights plus each type's median counted once per shipment
+    it fills, which is the distribution after the cargo-type step.
+    """
+    s = fix_negative_weights(shipments)
+    hist = weight_histogram(s)
+    group = _group_medians(hist)
+    missing = hist.where(F.col("cents").isNull() & F.col("cargo_type").isNotNull()).select(
+        "cargo_type", "n")
+    filled = group.join(missing, "cargo_type").select(
+        (F.col("_group_median") * 100).cast("bigint").alias("cents"), "n")
+    known = hist.where(F.col("cents").isNotNull()).select("cents", "n")
+    overall = known.unionByName(filled).agg(_median_money("cents", "n")).scalar()
+    return s.join(group, "cargo_type", "left").withColumn(
+        "weight_kg", F.coalesce(F.col("weight_kg"), F.col("_group_median"), overall)
+    ).select(*s.columns)
 
 
 def dedupe_costs(costs: DataFrame) -> DataFrame:
     """Keep, per shipment_id, the cost row with the smallest cost_id.
 
-    ``min`` of a struct led by cost_id picks that row in one hash aggregate,
-    which combines map-side; a shipment with very many rows never has to sit
-    in one sort.
+    ``min`` of a struct led by cost_id picks that row in one aggregate that
+    combines map-side, so a shipment with very many cost rows reaches the
+    shuffle as one row per task.
     """
     cols = costs.columns
     first = F.min(F.struct(F.col("cost_id"), *[F.col(c) for c in cols if c != "cost_id"]))
