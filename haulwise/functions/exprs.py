@@ -29,7 +29,6 @@ DELAY_REASONS = (
 )
 
 MONEY = "decimal(10,2)"
-SUM_MONEY = "decimal(20,2)"
 
 
 def total_cost(prefix: str = "") -> Column:
@@ -80,11 +79,6 @@ def mean(col: str | Column, scale: int) -> Column:
     return F.round(F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")), scale)
 
 
-def is_status(col: str | Column, value: str) -> Column:
-    """Exact status comparison (NULL never matches)."""
-    return F.coalesce(_c(col) == F.lit(value), F.lit(False))
-
-
 def is_status_ci(col: str | Column, value: str) -> Column:
     """Case-insensitive status comparison, as the report's measures compare text."""
     return F.coalesce(F.lower(_c(col)) == F.lit(value), F.lit(False))

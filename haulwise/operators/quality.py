@@ -346,7 +346,7 @@ def summary(m: Model) -> DataFrame:
     )
 
 
-# --- Source-schema contracts -------------------------------------------------
+# --- Declared row rules ------------------------------------------------------
 
 # Columns that may be NULL; every other declared column is NOT NULL.
 NULLABLE = {

@@ -162,13 +162,6 @@ def write_tables(m: Model, root: str) -> None:
             writer_df.write.parquet(path)
 
 
-def read_written_model(spark: SparkSession, root: str) -> Model:
-    """Read a model written by :func:`write_tables` (costs' total dropped)."""
-    from haulwise.model import load_model
-
-    return load_model(spark, root)
-
-
 def register_views(m: Model, views: dict[str, DataFrame] | None = None) -> None:
     """Make the tables and any views queryable by name with ``spark.sql``.
 

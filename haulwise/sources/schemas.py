@@ -81,10 +81,6 @@ def schema(name: str) -> T.StructType:
     ])
 
 
-def ddl(name: str) -> str:
-    return ", ".join(f"{c} {t}" for c, t, _ in _COLUMNS[name])
-
-
 def key_column(name: str) -> str:
     return _COLUMNS[name][0][0]
 
