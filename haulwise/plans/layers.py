@@ -26,8 +26,7 @@ def _base(spark: SparkSession, name: str, base: str | None) -> str:
 
 
 def _stored_model(spark: SparkSession, version: str) -> Model:
-    return Model(**{t: layers.read_object(spark, version, t).drop("total_cost")
-                    for t in TABLES})
+    return layers.read_model(spark, version)
 
 
 def ingest_raw(spark: SparkSession, root: str, base: str | None = None,

@@ -18,7 +18,7 @@ from haulwise.streaming import jobs as S
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return S.read_stream(spark, name, root, file_glob=f"{name}.parquet")
+    return S.read_stream(spark, name, S.table_glob(root, name))
 
 
 def stream_ingest_delays(spark: SparkSession, root: str) -> DataFrame:

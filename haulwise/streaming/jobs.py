@@ -27,11 +27,21 @@ from haulwise.functions import exprs as X
 from haulwise.sources import layers, schemas
 
 
+def table_glob(root: str, name: str, fmt: str = "parquet") -> str:
+    """A path pattern matching exactly ``root/name.fmt``, whether that is one
+    file or a folder of part files. The streaming file source needs a folder
+    or a pattern, not a single file; bracketing the last letter turns the path
+    into a pattern that still matches only itself."""
+    target = f"{root.rstrip('/')}/{name}.{fmt}"
+    return f"{target[:-1]}[{target[-1]}]"
+
+
 def read_stream(spark: SparkSession, name: str, path: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table with its declared schema.
 
-    ``path`` is a folder; ``file_glob`` picks file names inside it.
+    ``path`` is a folder or a path pattern (see :func:`table_glob`);
+    ``file_glob`` picks file names inside a folder.
     """
     reader = spark.readStream.schema(schemas.schema(name)).format("parquet")
     if file_glob:
