@@ -42,7 +42,7 @@ def _cents(weight: str = "weight_kg"):
     return (F.col(weight) * 100).cast("bigint")
 
 
-def _median_money(cents: str = "cents", freq: str | None = None):
+def _median_money(cents="cents", freq: str | None = None):
     """Exact interpolated median of integer cents, rounded half up, as money.
 
     The middle of two integers is exact in a double (a whole or a half), so
@@ -67,12 +67,13 @@ def weight_medians(shipments: DataFrame) -> DataFrame:
     """(cargo_type, median_weight, shipment_count) over known weights.
 
     Expects each shipment once with signs already corrected. NULL cargo_type
-    forms its own group; a type with no known weight has no row.
+    forms its own group; a type with no known weight has no row. One
+    aggregate: ``percentile`` combines its value counts map-side.
     """
-    known = weight_histogram(shipments).where(F.col("cents").isNotNull())
+    known = shipments.where(F.col("weight_kg").isNotNull())
     return known.groupBy("cargo_type").agg(
-        _median_money("cents", "n").alias("median_weight"),
-        F.sum("n").cast("bigint").alias("shipment_count"),
+        _median_money(_cents()).alias("median_weight"),
+        F.count(F.lit(1)).alias("shipment_count"),
     )
 
 
@@ -87,7 +88,8 @@ def impute_group_median(shipments: DataFrame) -> DataFrame:
     Expects each shipment once. A NULL cargo_type never matches a median. The
     median table has one row per cargo type.
     """
-    medians = _group_medians(weight_histogram(shipments))
+    medians = weight_medians(shipments).where(F.col("cargo_type").isNotNull()).select(
+        "cargo_type", F.col("median_weight").alias("_group_median"))
     return shipments.join(medians, "cargo_type", "left").withColumn(
         "weight_kg", F.coalesce(F.col("weight_kg"), F.col("_group_median"))
     ).drop("_group_median").select(*shipments.columns)
@@ -98,8 +100,7 @@ def impute_global_median(shipments: DataFrame) -> DataFrame:
 
     If no weight is known the weights stay NULL.
     """
-    hist = weight_histogram(shipments).where(F.col("cents").isNotNull())
-    overall = hist.agg(_median_money("cents", "n"))
+    overall = shipments.where(F.col("weight_kg").isNotNull()).agg(_median_money(_cents()))
     return shipments.withColumn(
         "weight_kg", F.coalesce(F.col("weight_kg"), overall.scalar())
     )
