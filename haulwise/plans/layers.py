@@ -91,9 +91,11 @@ def refresh_snapshot(spark: SparkSession, raw: Model, base: str | None = None) -
     return layers.commit(spark, path, list(TABLES) + list(views))
 
 
-def open_snapshot(spark: SparkSession, base: str | None = None) -> dict[str, DataFrame]:
-    """The newest committed snapshot's nine objects, registered by name."""
-    version = layers.latest_version(spark, _base(spark, "snapshot", base))
+def open_snapshot(spark: SparkSession, base: str | None = None,
+                  version: str | None = None) -> dict[str, DataFrame]:
+    """A committed snapshot's nine objects, registered by name: ``version``
+    when given, else the newest committed one below ``base``."""
+    version = version or layers.latest_version(spark, _base(spark, "snapshot", base))
     if version is None:
         raise FileNotFoundError("no committed report snapshot yet")
     objects = {t: layers.read_object(spark, version, t) for t in TABLES + VIEW_OBJECTS}
@@ -119,13 +121,12 @@ def import_snapshot(spark: SparkSession, source: str | Model, base: str | None =
         raw = load_model_jdbc(spark, source, jdbc_properties or {})
     else:
         raw = load_model(spark, source)
-    refresh_snapshot(spark, raw, base)
-    return open_snapshot(spark, base)
+    return open_snapshot(spark, version=refresh_snapshot(spark, raw, base))
 
 
 def refresh_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the reporting snapshot; one row per stored object."""
     version = refresh_snapshot(spark, load_model(spark, root))
-    open_snapshot(spark)
+    open_snapshot(spark, version=version)
     return layers.manifest(spark, version).select(
         "object_name", F.col("row_count").cast("bigint"))
