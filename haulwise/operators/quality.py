@@ -95,17 +95,31 @@ def _cost_checks(m: Model) -> DataFrame:
     )
 
 
-def _missing_cost(m: Model) -> DataFrame:
-    """Non-cancelled shipment rows without any cost row.
+def _keyed_checks(m: Model) -> DataFrame:
+    """Missing costs, orphan delays and not-late delay pairs in one pass.
 
-    The cost side is reduced to distinct shipment_ids first (combined
-    map-side), so a shipment with a huge number of cost rows cannot pile up in
-    the anti join's build side, which adaptive execution cannot split.
+    Shipments, delays and cost ids are each reduced per shipment_id first
+    (combined map-side, so a key repeated across much of a table reaches the
+    shuffle as one row per task), then joined one-to-one on that key. Stored
+    copies still count: the per-key tables carry row counts.
     """
-    live = m.shipments.select("shipment_id").where(F.col("status") != "cancelled")
-    costed = m.costs.select("shipment_id").distinct()
-    return live.join(costed, "shipment_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("missing_cost")
+    not_late = F.col("actual_delivery").isNull() | (
+        F.col("actual_delivery") <= F.col("expected_delivery"))
+    ships = m.shipments.groupBy("shipment_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("status") != "cancelled").alias("_live_rows"),
+        F.count_if(not_late).alias("_not_late"),
+    )
+    delays = m.delays.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_delay_rows"))
+    costed = m.costs.select("shipment_id").distinct().withColumn("_costed", F.lit(True))
+    keyed = ships.join(delays, "shipment_id", "full").join(costed, "shipment_id", "left")
+    known = F.col("_rows").isNotNull()
+    return keyed.agg(
+        F.coalesce(F.sum(F.when(known & F.col("_costed").isNull(), F.col("_live_rows"))),
+                   F.lit(0)).alias("missing_cost"),
+        F.coalesce(F.sum(F.when(~known, F.col("_delay_rows"))), F.lit(0)).alias("orphan_delay"),
+        F.coalesce(F.sum(F.col("_delay_rows") * F.col("_not_late")), F.lit(0))
+        .alias("delay_not_late"),
     )
 
 
@@ -139,25 +153,6 @@ def _near_duplicate_checks(m: Model) -> DataFrame:
     return groups.agg(F.count_if(F.col("n") > 1).alias("near_duplicates"))
 
 
-def _delay_checks(m: Model) -> DataFrame:
-    """Orphan delays, and delay-shipment pairs whose shipment was not late.
-
-    Shipment rows are first reduced per shipment_id to (rows, not-late rows),
-    so the join to delays is one-to-one per key and copies still count.
-    """
-    not_late = F.col("actual_delivery").isNull() | (
-        F.col("actual_delivery") <= F.col("expected_delivery")
-    )
-    per_shipment = m.shipments.groupBy("shipment_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(not_late).alias("_not_late")
-    )
-    d = m.delays.select("shipment_id").join(per_shipment, "shipment_id", "left")
-    return d.agg(
-        F.count_if(F.col("_rows").isNull()).alias("orphan_delay"),
-        F.sum("_not_late").alias("delay_not_late"),
-    )
-
-
 def audit(m: Model) -> DataFrame:
     """All sixteen checks as (check_name, issue_count), one row per check."""
     parts = [
@@ -168,12 +163,12 @@ def audit(m: Model) -> DataFrame:
             ORPHAN_CARRIER: "orphan_carrier", ORPHAN_ROUTE: "orphan_route",
             INACTIVE_CARRIER: "inactive_carrier",
         }),
-        _as_rows(_missing_cost(m), {MISSING_COST: "missing_cost"}),
         _as_rows(_route_checks(m), {BAD_DISTANCE: "bad_distance"}),
         _as_rows(_cost_checks(m), {NEGATIVE_COST: "negative_cost",
                                    DUPLICATE_COSTS: "duplicate_costs"}),
         _as_rows(_near_duplicate_checks(m), {NEAR_DUPLICATES: "near_duplicates"}),
-        _as_rows(_delay_checks(m), {ORPHAN_DELAY: "orphan_delay",
+        _as_rows(_keyed_checks(m), {MISSING_COST: "missing_cost",
+                                    ORPHAN_DELAY: "orphan_delay",
                                     DELAY_NOT_LATE: "delay_not_late"}),
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -183,7 +178,7 @@ def audit(m: Model) -> DataFrame:
 _CHECK_SOURCE = {
     NULL_WEIGHT: (_shipment_row_checks, "null_weight"),
     DELIVERED_NO_DATE: (_shipment_row_checks, "delivered_no_date"),
-    MISSING_COST: (_missing_cost, "missing_cost"),
+    MISSING_COST: (_keyed_checks, "missing_cost"),
     BAD_DISTANCE: (_route_checks, "bad_distance"),
     NEGATIVE_WEIGHT: (_shipment_row_checks, "negative_weight"),
     OVERWEIGHT: (_shipment_row_checks, "overweight"),
@@ -194,9 +189,9 @@ _CHECK_SOURCE = {
     NEAR_DUPLICATES: (_near_duplicate_checks, "near_duplicates"),
     ORPHAN_CARRIER: (_shipment_row_checks, "orphan_carrier"),
     ORPHAN_ROUTE: (_shipment_row_checks, "orphan_route"),
-    ORPHAN_DELAY: (_delay_checks, "orphan_delay"),
+    ORPHAN_DELAY: (_keyed_checks, "orphan_delay"),
     INACTIVE_CARRIER: (_shipment_row_checks, "inactive_carrier"),
-    DELAY_NOT_LATE: (_delay_checks, "delay_not_late"),
+    DELAY_NOT_LATE: (_keyed_checks, "delay_not_late"),
 }
 
 
