@@ -183,27 +183,33 @@ def _rate(on_time: str, rows: str):
 def on_time(m: Model) -> DataFrame:
     """The on-time view: each delivery with its carrier, route and month rates.
 
-    The rates come from counts at (carrier, route, month) grain, a table
-    bounded by the dimensions rather than by the data. Carrier, route and
-    month totals are taken from it and attached to each grain cell, so the
-    delivery rows are joined back once, on all three keys (which also spreads
-    a busy carrier over many tasks). A window per carrier would instead put
-    each carrier's deliveries into one task.
+    The rates come from counts at (carrier, route, month) grain, one
+    aggregate over the deliveries. Rolled up per carrier, route and month they
+    have at most one row per carrier, per route and per calendar month, so
+    each is broadcast back to the deliveries when that bound is small (checked
+    against the dimension tables' row counts) and the deliveries are never
+    shuffled for the join. A window per carrier would instead put each
+    carrier's deliveries into one task.
     """
+    from haulwise.functions.joins import MAX_MONTHS, broadcast_within
+
     rows = on_time_rows(m)
     keys = ["carrier_id", "route_id", "shipment_month"]
     cells = rows.groupBy(*keys).agg(
         F.sum("is_on_time").alias("_on_time"), F.count(F.lit(1)).alias("_rows"))
 
-    def rate(key: str, name: str) -> DataFrame:
-        return cells.groupBy(key).agg(
-            _rate(F.sum("_on_time"), F.sum("_rows")).alias(name))
-
-    cell_rates = (cells.select(*keys)
-                  .join(rate("carrier_id", "carrier_on_time_rate_pct"), "carrier_id")
-                  .join(rate("route_id", "route_on_time_rate_pct"), "route_id")
-                  .join(rate("shipment_month", "monthly_on_time_rate_pct"), "shipment_month"))
-    return X.conform(rows.join(cell_rates, keys, "left"), ON_TIME_DDL)
+    def rate(key: str, name: str, bound: int) -> DataFrame:
+        per_key = cells.groupBy(key).agg(_rate(F.sum("_on_time"), F.sum("_rows")).alias(name))
+        return broadcast_within(per_key, bound)
+
+    out = (rows
+           .join(rate("carrier_id", "carrier_on_time_rate_pct", m.carriers.count()),
+                 "carrier_id", "left")
+           .join(rate("route_id", "route_on_time_rate_pct", m.routes.count()),
+                 "route_id", "left")
+           .join(rate("shipment_month", "monthly_on_time_rate_pct", MAX_MONTHS),
+                 "shipment_month", "left"))
+    return X.conform(out, ON_TIME_DDL)
 
 
 MONTHLY_KEYS = ["month", "year", "month_num", "carrier_id", "carrier_name", "carrier_type",
