@@ -37,6 +37,19 @@ def total_cost(prefix: str = "") -> Column:
     return (parts[0] + parts[1] + parts[2] + parts[3]).cast(MONEY)
 
 
+def sum_money(col: str | Column) -> Column:
+    """Exact sum of a money column as decimal(20,2), accumulated in integer cents.
+
+    A sum of decimal(10,2) is decimal(20,2), wider than a long holds, so Spark
+    would keep arbitrary-precision buffers; summing cents as ``bigint`` keeps
+    compact 8-byte buffers in the map-side combine and the shuffle (exact up to
+    about 9e16 EUR per group) and converts once at the end. NULL when no value
+    is known, like ``sum``.
+    """
+    cents = F.sum((_c(col) * 100).cast("bigint"))
+    return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
+
+
 def month_start(col: str | Column) -> Column:
     return F.trunc(_c(col), "month")
 

@@ -81,9 +81,9 @@ def costs_per_shipment(costs: DataFrame) -> DataFrame:
     t = X.total_cost()
     return costs.groupBy("shipment_id").agg(
         F.count(F.lit(1)).alias("cost_rows"),
-        F.sum(t).alias("cost_total"),
+        X.sum_money(t).alias("cost_total"),
         F.count(t).alias("cost_total_rows"),
-        *[F.sum(c).alias(f"sum_{c}") for c in X.COST_PARTS],
+        *[X.sum_money(c).alias(f"sum_{c}") for c in X.COST_PARTS],
     )
 
 
