@@ -65,21 +65,21 @@ def cost_by_carrier(m: Model) -> DataFrame:
     in spaces or case stay apart.
     """
     g = costed_shipments(m, routes=False).groupBy("carrier_name").agg(
-        F.sum("cost_total").alias("total_cost"))
+        X.sum_money("cost_total").alias("total_cost"))
     return X.conform(g, "carrier_name string, total_cost decimal(20,2)").orderBy(
         F.col("total_cost").desc_nulls_last(), F.col("carrier_name").asc())
 
 
 def monthly_cost_trend(m: Model) -> DataFrame:
     """Total cost per dispatch month, never repeated per delay."""
-    g = costed_shipments(m).groupBy("month").agg(F.sum("cost_total").alias("total_cost"))
+    g = costed_shipments(m).groupBy("month").agg(X.sum_money("cost_total").alias("total_cost"))
     return X.conform(g, "month date, total_cost decimal(20,2)").orderBy("month")
 
 
 def carrier_monthly_trend(m: Model) -> DataFrame:
     """The cost trend per carrier name, as each carrier bar cross-filters it."""
     g = costed_shipments(m).groupBy("carrier_name", "month").agg(
-        F.sum("cost_total").alias("total_cost"))
+        X.sum_money("cost_total").alias("total_cost"))
     return X.conform(g, "carrier_name string, month date, total_cost decimal(20,2)")
 
 

@@ -261,18 +261,18 @@ def monthly_trends(m: Model, dedupe_delays: bool = False) -> DataFrame:
         (F.coalesce(F.col("delay_cost_sum0"), F.lit(0)) * F.col("cost_rows")).alias("_dcost"),
     ).groupBy(*MONTHLY_KEYS).agg(
         F.sum("_rows").alias("shipment_count"),
-        F.sum("_weight").alias("total_weight_kg"),
-        F.sum("_cost").alias("total_cost"),
-        X.ratio(F.sum("_cost"), F.sum("_cost_n"), 6).alias("avg_cost_per_shipment"),
-        *[F.sum(f"_{c}").alias(f"total_{c}") for c in X.COST_PARTS],
-        X.ratio(F.sum("_cost"), F.sum("_distance"), 4).alias("avg_cost_per_km"),
+        X.sum_money("_weight").alias("total_weight_kg"),
+        X.sum_money("_cost").alias("total_cost"),
+        X.ratio(X.sum_money("_cost"), F.sum("_cost_n"), 6).alias("avg_cost_per_shipment"),
+        *[X.sum_money(f"_{c}").alias(f"total_{c}") for c in X.COST_PARTS],
+        X.ratio(X.sum_money("_cost"), F.sum("_distance"), 4).alias("avg_cost_per_km"),
         F.sum("_delivered").alias("delivered_count"),
         F.sum("_on_time").alias("on_time_count"),
         F.sum("_late").alias("late_count"),
         F.sum("_cancelled").alias("cancelled_count"),
         F.sum("_incidents").alias("delay_incidents"),
         F.sum("_ddays").alias("total_delay_days"),
-        F.sum("_dcost").alias("total_delay_cost"),
+        X.sum_money("_dcost").alias("total_delay_cost"),
     )
     from pyspark.sql import Window
 
@@ -317,10 +317,10 @@ def kpi_summary(m: Model, dedupe_delays: bool = False) -> DataFrame:
            "shipment_date")
     out = g.agg(
         F.count(F.lit(1)).alias("total_shipments"),
-        F.sum("_cost").alias("total_cost_eur"),
-        X.ratio(F.sum("_cost"), F.sum("_cost_n").cast("decimal(20,0)"), 2)
+        X.sum_money("_cost").alias("total_cost_eur"),
+        X.ratio(X.sum_money("_cost"), F.sum("_cost_n").cast("decimal(20,0)"), 2)
         .alias("avg_cost_per_shipment"),
-        X.ratio(F.sum("_cost"), F.sum("_distance"), 4).alias("overall_cost_per_km"),
+        X.ratio(X.sum_money("_cost"), F.sum("_distance"), 4).alias("overall_cost_per_km"),
         X.pct(F.sum("_on_time"), F.sum("_delivered"), 2).alias("on_time_rate_pct"),
         X.pct(F.count_if("_has_delay"), F.count(F.lit(1)), 2).alias("delay_rate_pct"),
         F.min("shipment_date").alias("data_from"),
