@@ -106,13 +106,13 @@ def delay_breakdown(m: Model, reasons: Iterable[str] | None = None) -> DataFrame
         d = d.where(F.col("delay_reason").isin(list(reasons)))
     per_reason = d.groupBy("delay_reason").agg(
         F.sum("delay_days").alias("delay_days"),
-        F.sum("delay_cost").alias("delay_cost"),
+        X.sum_money("delay_cost").alias("delay_cost"),
         F.count(F.lit(1)).alias("incidents"),
     ).withColumn("is_total", F.lit(False))
     totals = per_reason.agg(
         F.lit(None).cast("string").alias("delay_reason"),
         F.sum("delay_days").alias("delay_days"),
-        F.sum("delay_cost").alias("delay_cost"),
+        X.sum_money("delay_cost").alias("delay_cost"),
         F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents"),
         F.lit(True).alias("is_total"),
     )

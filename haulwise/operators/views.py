@@ -100,8 +100,8 @@ def delays_per_shipment(delays: DataFrame) -> DataFrame:
     return unique.groupBy("shipment_id").agg(
         F.count(F.lit(1)).alias("n_delays"),
         F.sum("delay_days").alias("delay_days_sum"),
-        F.sum(F.coalesce(F.col("delay_cost"), F.lit(0))).alias("delay_cost_sum0"),
-        F.sum("delay_cost").alias("delay_cost_sum"),
+        X.sum_money(F.coalesce(F.col("delay_cost"), F.lit(0))).alias("delay_cost_sum0"),
+        X.sum_money("delay_cost").alias("delay_cost_sum"),
     )
 
 
