@@ -19,6 +19,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # dimension tables (carriers, routes) fall under it, facts never do.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # The jobs run unattended: no web UI (and no port) for the session.
+    "spark.ui.enabled": "false",
     # Dates and load times carry no zone; keep every conversion in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Streaming de-duplication remembers every key; RocksDB keeps that state
