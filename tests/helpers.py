@@ -1,4 +1,8 @@
-"""Small builders for hand-made freight tables in tests."""
+"""Small builders for hand-made freight tables in tests.
+
+Every carrier, route, shipment, cost and delay built here is made up for the
+tests; names, emails and amounts are placeholders, not real records.
+"""
 
 from __future__ import annotations
 
