@@ -79,7 +79,7 @@ def refresh_snapshot(spark: SparkSession, raw: Model, base: str | None = None) -
     clean = C.cleanse(raw)
     tables = dict(clean.tables())
     tables["costs"] = C.with_total_cost(clean.costs)
-    layers.write_all(path, tables, described=TABLES)
+    counts = layers.write_all(path, tables, described=TABLES)
     stored = _stored_model(spark, path)
     views = {
         "vw_cost_per_km": V.cost_per_km(stored),
@@ -87,8 +87,8 @@ def refresh_snapshot(spark: SparkSession, raw: Model, base: str | None = None) -
         "vw_monthly_trends": V.monthly_trends(stored),
         "vw_kpi_summary": V.kpi_summary(stored),
     }
-    layers.write_all(path, views)
-    return layers.commit(spark, path, list(TABLES) + list(views))
+    counts.update(layers.write_all(path, views))
+    return layers.commit(spark, path, counts)
 
 
 def open_snapshot(spark: SparkSession, base: str | None = None,
