@@ -45,3 +45,18 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_year_slice_reaches_the_scan(spark, data_dir):
     plan = plan_of(queries.year_slice_measures(spark, f"{data_dir}/sf0.001"))
     assert "GreaterThanOrEqual(shipment_date,2024-01-01)" in plan
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from haulwise.functions.joins import BROADCAST_ROW_LIMIT, broadcast_within
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_within(small, 10), "k")
+        unhinted = big.join(broadcast_within(small, BROADCAST_ROW_LIMIT + 1), "k")
+        assert "BroadcastHashJoin" in plan_of(hinted)
+        assert "BroadcastHashJoin" not in plan_of(unhinted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
