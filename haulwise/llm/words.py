@@ -86,33 +86,37 @@ def find_words(texts, separators: np.ndarray = SPACE, letters: np.ndarray = LOWE
     ``letters`` maps each byte first (by default A-Z to lower case)."""
     raw, at = text_bytes(texts)
     data = letters[raw]
-    keys, starts, ends = [], [], []
+    inside = ~separators[data]
+    begin, last = inside.copy(), inside.copy()
+    begin[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    heads = at[:-1][at[:-1] < len(data)]
+    begin[heads] = inside[heads]
+    tails = at[1:][at[1:] > 0] - 1
+    last[tails] = inside[tails]
+    start, end = np.flatnonzero(begin), np.flatnonzero(last) + 1
+    return Words(span_keys(data, start, end), np.searchsorted(start, at), start, end, data)
+
+
+def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Keys of the byte spans ``data[start:end]``, which follow one another."""
+    keys = np.empty(len(start), np.uint64)
     i = 0
-    while i < len(at) - 1:
-        j = max(i + 1, int(np.searchsorted(at, at[i] + _PIECE, side="right")) - 1)
-        lo, hi = at[i], at[j]
-        piece, edges = data[lo:hi], at[i:j + 1] - lo
-        i = j
-        if hi == lo:
-            continue
-        inside = ~separators[piece]
-        begin, last = inside.copy(), inside.copy()
-        begin[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        head = edges[:-1][edges[:-1] < len(piece)]
-        begin[head] = inside[head]
-        tail = edges[1:][edges[1:] > 0] - 1
-        last[tail] = inside[tail]
-        s, e = np.flatnonzero(begin), np.flatnonzero(last) + 1
+    while i < len(start):
+        j = int(np.searchsorted(start, start[i] + _PIECE))
+        piece, s, e = data[start[i]:end[j - 1]], start[i:j] - start[i], end[i:j] - start[i]
         up, down = _powers.upto(len(piece) + 1)
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[piece] * up[:len(piece)], out=total[1:])
-        keys.append(mix((total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)))
-        starts.append(s + lo)
-        ends.append(e + lo)
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    start = join(starts, np.int64)
-    return Words(join(keys, np.uint64), np.searchsorted(start, at), start, join(ends, np.int64), data)
+        keys[i:j] = mix((total[e] - total[s]) * down[s] + (e - s).astype(np.uint64))
+        i = j
+    return keys
+
+
+def word_list(words: Words, which: np.ndarray) -> list[str]:
+    """The chosen words themselves."""
+    raw = words.data.tobytes()
+    return [raw[a:b].decode() for a, b in zip(words.start[which].tolist(), words.end[which].tolist())]
 
 
 def combine(keys: np.ndarray, n: int) -> np.ndarray:
