@@ -15,7 +15,6 @@ fitted on texts whose labels the word model has not seen.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,7 @@ from haulwise.llm.store import arrow_schema
 from haulwise.llm.words import find_words, word_list
 
 # Labelled texts of each label that the model is fitted on.
-TRAIN_TEXTS = 3000
+TRAIN_TEXTS = 2500
 LANDMARKS = 200
 BINS = 1 << 16
 SPAN = 5
@@ -85,21 +84,24 @@ class WordModel:
         return np.bincount(which, self.weights[bins] * weights, len(words)) + self.bias
 
 
-def learn_words(texts: list[set[str]], toxic: np.ndarray) -> WordModel:
-    """Fit the word machine on texts (as sets of words) and their labels."""
-    bad, good = Counter(), Counter()
-    for words, label in zip(texts, toxic):
-        (bad if label else good).update(words)
-    share = max(1, toxic.sum()) / max(1, len(toxic) - toxic.sum())
+def learn_words(words: list[str], bad: np.ndarray, good: np.ndarray, toxic: int, others: int) -> WordModel:
+    """Fit the word machine on words, the numbers of toxic and of other texts that
+    have them, and the numbers of those texts."""
+    chance = max(1, toxic) / max(1, toxic + others)
     # How much likelier a word's texts are toxic ones than by chance.
-    gain = {w: n * np.log(n / ((n + good[w]) * share / (1 + share))) - good[w] * np.log1p(share) for w, n in bad.items() if n > 1}
-    insults = sorted((w for w, g in gain.items() if g > 2 + 0.5 * np.log(len(bad)) and bad[w] > 4 * share * good[w]), key=lambda w: -gain[w])[:3000]
-    harmless = sorted(good, key=lambda w: (-good[w], w))
-    harmless = harmless[:3000] + harmless[3000::max(1, len(harmless) // 6000)]
-    known = set(insults)
-    harmless = [w for w in harmless if w not in known]
-    if not insults or not harmless:
+    gain = bad * np.log(np.maximum(bad, 1) / (np.maximum(bad + good, 1) * chance)) + good * np.log(1 - chance)
+    odds = chance / (1 - chance) if others else 1.0
+    insult = (bad > 1) & (gain > 2 + 0.5 * np.log(max(2, np.count_nonzero(bad)))) & (bad > 4 * odds * good)
+    insults = np.flatnonzero(insult)[np.argsort(-gain[insult], kind="stable")][:3000]
+    harmless = np.flatnonzero((good > 0) & ~insult)
+    harmless = harmless[np.argsort(-good[harmless], kind="stable")]
+    harmless = np.concatenate([harmless[:3000], harmless[3000::max(1, len(harmless) // 6000)]])
+    if not len(insults) or not len(harmless):
         return WordModel(np.zeros(BINS), -1.0)
+    # Words count by the texts they are in, harmless ones less steeply: rare ones
+    # make up most of a vocabulary.
+    cost = np.concatenate([bad[insults].astype(float), np.sqrt(good[harmless])])
+    insults, harmless = [words[k] for k in insults], [words[k] for k in harmless]
     marks = insults[:LANDMARKS // 2] + harmless[:LANDMARKS - LANDMARKS // 2]
     which, bins, weights = triples(marks)
     table = np.zeros((BINS, len(marks)), np.float32)
@@ -116,14 +118,11 @@ def learn_words(texts: list[set[str]], toxic: np.ndarray) -> WordModel:
 
     values, vectors = np.linalg.eigh(kernel(marks))
     half = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-    words = insults + harmless
-    space = np.concatenate([kernel(words[i:i + 2000]) for i in range(0, len(words), 2000)]) @ half
-    y = np.where(np.arange(len(words)) < len(insults), 1.0, -1.0)
-    # Words count by the texts they are in, harmless ones less steeply: rare ones
-    # make up most of a vocabulary.
-    cost = np.concatenate([np.array([bad[w] for w in insults], float), np.sqrt([good[w] for w in harmless])])
+    both = insults + harmless
+    space = np.concatenate([kernel(both[i:i + 500]) for i in range(0, len(both), 500)]) @ half
+    y = np.where(np.arange(len(both)) < len(insults), 1.0, -1.0)
     cost *= PENALTY / np.where(y > 0, cost[y > 0].sum(), cost[y < 0].sum() / 5)
-    w = fit_svm(np.column_stack([space, np.ones(len(words))]), y, cost)
+    w = fit_svm(np.column_stack([space, np.ones(len(both))]), y, cost)
     return WordModel(table @ (half @ w[:-1]), float(w[-1]))
 
 
@@ -154,14 +153,21 @@ def learn(sample: list[tuple[str, object]]) -> tuple[WordModel, np.ndarray]:
     the word machine hasn't seen."""
     toxic = np.array([bool(label) for _, label in sample])
     words = find_words(pa.array([t for t, _ in sample], pa.string()))
-    each = word_list(words, np.arange(len(words.keys)))
-    texts = [set(each[a:b]) for a, b in zip(words.first, words.first[1:])]
+    _, one, place = np.unique(words.keys, return_index=True, return_inverse=True)
+    known = word_list(words, one)
+    text = np.repeat(np.arange(len(sample)), np.diff(words.first))
+    owner, which = np.divmod(np.unique(text * len(known) + place), len(known)) if known else (text, place)
+
+    def fit(seen: np.ndarray) -> WordModel:
+        count = lambda texts: np.bincount(which[texts[owner]], minlength=len(known))
+        return learn_words(known, count(seen & toxic), count(seen & ~toxic), int((seen & toxic).sum()), int((seen & ~toxic).sum()))
+
     half, x = np.arange(len(sample)) % 2 == 0, np.zeros((len(sample), 3 + len(LEVELS)))
     for seen in (half, ~half):
-        model = learn_words([t for t, s in zip(texts, seen) if s], toxic[seen])
-        scores = dict(zip(known := sorted(set().union(*texts)), model.score(known)))
-        x[~seen] = text_features(np.array([scores[w] for w in each]), words.first)[~seen]
-    return learn_words(texts, toxic), fit_logistic(x, toxic)
+        model = fit(seen)
+        scores = np.concatenate([model.score(known[i:i + 50_000]) for i in range(0, len(known), 50_000)] or [np.zeros(0)])
+        x[~seen] = text_features(scores[place], words.first)[~seen]
+    return fit(np.ones(len(sample), bool)), fit_logistic(x, toxic)
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
