@@ -14,7 +14,9 @@ separately and summed per pair.
 *Groups of copies.* Documents with equal sets are one node. In a large group of
 near copies most pairs need no test: each node is first compared with the one
 smaller node that it shares most segments with. Then only pairs that share a
-segment but aren't yet connected are compared, so that no link is lost.
+segment but aren't yet connected are compared, so that no link is lost. Most of
+those are ruled out by parity sketches: two sets differ in at least as many
+shingles as their sketches differ in bits.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ MIN_BUCKETS = 8
 BATCH_TEXTS = 2000
 # Fragments in which overlaps are counted.
 FRAGMENTS = 4
+SKETCH_LONGS = 8
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -57,6 +60,13 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0]) if len(shingles) else 0
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of so many groups of shingles: whether the set has an odd
+    number of them."""
+    bits = np.bincount((mix(shingles) >> np.uint64(40)) % np.uint64(64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 @cache
 def size_class(size: int) -> tuple[int, int]:
     """First and last size of the class of sets that ``size`` belongs to."""
@@ -107,12 +117,13 @@ def _record(columns: str, *values) -> pa.RecordBatch:
 
 
 def _nodes(texts: DataFrame, words: int) -> DataFrame:
-    columns = "doc_id bigint, n_shingles bigint, node bigint"
+    columns = "doc_id bigint, n_shingles bigint, node bigint, sketch array<bigint>"
 
     def run(batches):
         for batch in _batches(batches):
             sets = shingle_sets(batch["text"], words)
-            yield _record(columns, batch["doc_id"], [len(s) for s in sets], [node_of(s) for s in sets])
+            yield _record(columns, batch["doc_id"], [len(s) for s in sets], [node_of(s) for s in sets],
+                          [parity_sketch(s) for s in sets])
 
     return texts.mapInArrow(run, columns)
 
@@ -226,7 +237,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     nodes = stored(_nodes(texts, words), "shingle_join")
     shared = stored(_shared_segments(texts, words, percent), "shingle_join")
 
-    sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     wanted = stored(shared.select("node").distinct().join(sizes, "node"), "shingle_join")
     ids = broadcast_within(wanted.select("doc_id"), wanted.count())
     segments = stored(_segments(texts.join(ids, "doc_id", "left_semi").select("text"), words), "shingle_join")
@@ -245,10 +256,20 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     rooted = shared.join(roots, "node", "left").select("segment", "node", F.coalesce("root", "node").alias("root"))
     open_ = rooted.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = stored(rooted.join(open_.select("segment"), "segment"), "shingle_join")
-    other = rest.select("segment", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    apart = rest.join(other, "segment").where("root < root_b").select(F.col("node").alias("a"), "b").distinct()
-    roots = components(first.union(tested(apart)))
+    rest = stored(rooted.join(open_.select("segment"), "segment").join(wanted.select("node", "size", "sketch"), "node"), "shingle_join")
+    x, y = rest.alias("x"), rest.alias("y")
+    differ = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_LONGS))
+    may_link = differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    apart = stored(x.join(y, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.root") < F.col("y.root")) & may_link)
+                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "shingle_join")
+    # One more partner for each node connects most of a large group; pairs that are
+    # connected by then need no test.
+    more = first.union(stored(tested(apart.groupBy("a").agg(F.min("b").alias("b"))), "shingle_join"))
+    roots = components(more)
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    apart = (apart.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    roots = components(more.union(tested(apart)))
 
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
