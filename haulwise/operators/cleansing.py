@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions import exprs as X
+from haulwise.functions.joins import broadcast_within
 from haulwise.model import Model
 
 OVERSIZE_LIMIT_KG = 35000
@@ -106,9 +107,19 @@ def impute_global_median(shipments: DataFrame) -> DataFrame:
     )
 
 
-def impute_missing_weights(shipments: DataFrame) -> DataFrame:
+def count_cargo_types(shipments: DataFrame) -> int:
+    """Number of cargo types, a bound on the rows of the median table; reads one
+    column and combines map-side."""
+    return shipments.select("cargo_type").distinct().count()
+
+
+def impute_missing_weights(shipments: DataFrame, cargo_types: int | None = None) -> DataFrame:
     """Sign fix, then cargo-type median, then overall median (each shipment once).
 
+    ``cargo_types`` is the number of cargo types if known, else they are counted.
+    The table of medians is broadcast if that number is small enough, so that
+    shipments aren't shuffled by a key with a handful of values.
+
     Both medians come from one weight histogram: the overall median is taken
     over the known weights plus each type's median counted once per shipment
     it fills, which is the distribution after the cargo-type step.
@@ -122,7 +133,9 @@ def impute_missing_weights(shipments: DataFrame) -> DataFrame:
         (F.col("_group_median") * 100).cast("bigint").alias("cents"), "n")
     known = hist.where(F.col("cents").isNotNull()).select("cents", "n")
     overall = known.unionByName(filled).agg(_median_money("cents", "n")).scalar()
-    return s.join(group, "cargo_type", "left").withColumn(
+    if cargo_types is None:
+        cargo_types = count_cargo_types(shipments)
+    return s.join(broadcast_within(group, cargo_types), "cargo_type", "left").withColumn(
         "weight_kg", F.coalesce(F.col("weight_kg"), F.col("_group_median"), overall)
     ).select(*s.columns)
 
@@ -225,7 +238,7 @@ def flag_oversized(shipments: DataFrame, limit_kg: int = OVERSIZE_LIMIT_KG) -> D
 def clean_shipments(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     """Every shipment once with all shipment repairs, in their fixed order."""
     s = shipments.dropDuplicates(["shipment_id"])
-    s = impute_missing_weights(s)
+    s = impute_missing_weights(s, count_cargo_types(shipments))
     s = fix_impossible_delivery(fill_missing_delivery(s))
     s = reassign_inactive_carriers(s, carriers)
     s = flag_oversized(s)

@@ -16,7 +16,7 @@ def test_raw_layer_round_trip_keeps_rows_types_and_descriptions(spark, data_dir,
         cols = [c for c, _, _ in schemas.table_columns(name)]
         assert dict(stored.select(*cols).dtypes) == dict(raw.tables()[name].dtypes)
         assert rows_of(stored.select(*cols).collect()) == rows_of(raw.tables()[name].collect())
-    costs = spark.read.parquet(f"{version}/costs")
+    costs = spark.read.parquet(f"{version}/costs.parquet")
     assert costs.schema["total_cost"].metadata["comment"].startswith("fuel")
     assert {r[0] for r in layers.manifest(spark, version).collect()} == set(schemas.TABLES)
 
