@@ -64,6 +64,11 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view(np.int64).ravel()
 
 
+def _bounds(parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of keys begins."""
+    return np.array([i * 2**64 // parts for i in range(parts)], np.uint64)
+
+
 def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams that end at each token, by order, and each text's
     first token (with the end of the last one added). Each text has one end
@@ -174,14 +179,18 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
 
     def ask(block: pa.Table) -> pa.Table:
         keys, counts, *_ = _own_counts(block, order)
-        ends = np.searchsorted(keys, [np.uint64(i * 2**64 // blocks) for i in range(1, blocks)])
+        begins = _bounds(blocks)
+        ends = np.searchsorted(keys, begins[1:])
+        # Sorted keys are sent as steps from one to the next, which are shorter.
         return _table(_BLOCK, [
-            {"block": block["block"][0].as_py(), "bucket": i, "keys": k.tobytes(), "counts": pack(c)}
+            {"block": block["block"][0].as_py(), "bucket": i, "keys": pack(np.diff(k, prepend=begins[i]).view(np.int64)),
+             "counts": pack(c)}
             for i, (k, c) in enumerate(zip(np.split(keys, ends), np.split(counts, ends)))])
 
     def answer(asked: pa.Table) -> pa.Table:
         bucket = asked["bucket"][0].as_py()
-        each = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+        begin = _bounds(blocks)[bucket]
+        each = [np.cumsum(unpack(k).view(np.uint64), dtype=np.uint64) + begin for k in asked["keys"].to_pylist()]
         keys, place = np.unique(np.concatenate(each), return_inverse=True)
         places = np.split(place, np.cumsum([len(k) for k in each])[:-1])
         total = np.zeros(len(keys), np.int64)
