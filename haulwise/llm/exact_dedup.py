@@ -3,7 +3,8 @@
 Spark samples splitters from the normalised texts and deals the texts out by
 range, each task sorts its range (spilling to disk if needed), equal texts
 then lie side by side, and a pass over neighbours compares them in full and
-finds the smallest id of each run. Only DataFrame functions are used.
+finds the smallest id of each run. Splitters are a text's first characters
+and, among texts that begin alike, its hash, so that samples stay small. Only DataFrame functions are used.
 
 A text with very many copies would make one long run in one task. Texts with
 more than ``run_rows`` copies are counted beforehand (with map-side
@@ -22,6 +23,7 @@ from haulwise.llm.store import stored, without
 # in a million rows each, can be frequent enough to be cut.
 RUN_ROWS = 1000
 MAX_FREQUENT = 1_000_000
+SPLITTER_CHARS = 40
 
 
 def normalised(text) -> F.Column:
@@ -46,9 +48,10 @@ def find_copies(docs: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
     dealt = (rows.join(F.broadcast(frequent), F.xxhash64("body") == F.col("body_hash"), "left")
              .select("doc_id", "body", F.coalesce("runs", F.lit(1)).alias("runs"))
              .withColumn("run", F.pmod(F.xxhash64("doc_id"), F.col("runs"))))
-    run = Window.partitionBy("body", "run")
+    dealt = dealt.withColumns({"head": F.substring("body", 1, SPLITTER_CHARS), "tie": F.xxhash64("body")})
+    run = Window.partitionBy("head", "tie", "run", "body")
     runs = stored(
-        dealt.repartitionByRange("body", "run").select(
+        dealt.repartitionByRange("head", "tie", "run").select(
             "doc_id", (F.col("runs") > 1).alias("cut"), F.sha2("body", 256).alias("text_sha256"),
             F.min("doc_id").over(run).alias("run_id"), F.count(F.lit(1)).over(run).alias("run_size")),
         "exact_dedup")
