@@ -37,6 +37,8 @@ PENALTY = 1000.0
 # Word scores at which a text's suspicious words are counted.
 LEVELS = (0.2, 0.5, 0.8, 1.1)
 REMEMBERED = 2_000_000
+# A word has about a hundred triples, so words are scored in parts.
+WORDS_AT_ONCE = 5000
 BATCH_TEXTS = 2000
 
 
@@ -78,10 +80,11 @@ class WordModel:
     bias: float
 
     def score(self, words: list[str]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        which, bins, weights = triples(words)
-        return np.bincount(which, self.weights[bins] * weights, len(words)) + self.bias
+        out = [np.zeros(0)]
+        for part in (words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)):
+            which, bins, weights = triples(part)
+            out.append(np.bincount(which, self.weights[bins] * weights, len(part)) + self.bias)
+        return np.concatenate(out)
 
 
 def learn_words(words: list[str], bad: np.ndarray, good: np.ndarray, toxic: int, others: int) -> WordModel:
@@ -165,8 +168,7 @@ def learn(sample: list[tuple[str, object]]) -> tuple[WordModel, np.ndarray]:
     half, x = np.arange(len(sample)) % 2 == 0, np.zeros((len(sample), 3 + len(LEVELS)))
     for seen in (half, ~half):
         model = fit(seen)
-        scores = np.concatenate([model.score(known[i:i + 50_000]) for i in range(0, len(known), 50_000)] or [np.zeros(0)])
-        x[~seen] = text_features(scores[place], words.first)[~seen]
+        x[~seen] = text_features(model.score(known)[place], words.first)[~seen]
     return fit(np.ones(len(sample), bool)), fit_logistic(x, toxic)
 
 
