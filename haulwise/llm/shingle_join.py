@@ -12,11 +12,12 @@ the set, by classes. Only equal segments travel, as 64-bit keys.
 separately and summed per pair.
 
 *Groups of copies.* Documents with equal sets are one node. In a large group of
-near copies most pairs need no test: each node is first compared with the one
-smaller node that it shares most segments with. Then only pairs that share a
-segment but aren't yet connected are compared, so that no link is lost. Most of
-those are ruled out by parity sketches: two sets differ in at least as many
-shingles as their sketches differ in bits.
+near copies most pairs need no test. Every segment has one of its nodes, chosen
+by hash, as its centre; each node is compared with the closest centre only, and
+again with other centres. Then only pairs that share a segment but aren't yet
+connected are compared, so that no link is lost. How close two sets are, and that
+most pairs can't link, is told by parity sketches: two sets differ in at least as
+many shingles as their sketches differ in bits.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ BATCH_TEXTS = 2000
 # Fragments in which overlaps are counted.
 FRAGMENTS = 4
 SKETCH_LONGS = 8
+# How often each node is compared with the closest of its segments' centres.
+CENTRE_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -129,8 +132,7 @@ def _nodes(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _shared_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Nodes by the segments that two or more have: segment, node, weight (how
-    many segments have just these nodes)."""
+    """Nodes by the segments that two or more have: segment, node."""
     buckets = max(MIN_BUCKETS, -(-size_of(texts)[1] // BUCKET_BYTES))
     columns = "bucket int, segments binary, places binary, nodes binary"
 
@@ -149,7 +151,7 @@ def _shared_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
             yield _record(columns, range(buckets), [k.tobytes() for k in np.split(keys[order], ends)],
                           [p.tobytes() for p in np.split(place[order], ends)], [nodes] * buckets)
 
-    shared = "segment bigint, node bigint, weight bigint"
+    shared = "segment bigint, node bigint"
 
     def gather(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["segments"].to_pylist()])
@@ -170,10 +172,10 @@ def _shared_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
         sizes = np.diff(np.append(begin, len(keys)))
         # Segments with the same nodes tell the same; one stays.
         group = np.add.reduceat(mix(nodes.view(np.uint64)), begin) if len(begin) else np.zeros(0, np.uint64)
-        _, one, same = np.unique(group, return_index=True, return_counts=True)
-        one, same = one[sizes[one] > 1], same[sizes[one] > 1]
+        _, one = np.unique(group, return_index=True)
+        one = one[sizes[one] > 1]
         rows = np.repeat(begin[one] - (np.cumsum(sizes[one]) - sizes[one]), sizes[one]) + np.arange(sizes[one].sum())
-        return pa.Table.from_batches([_record(shared, keys[rows].view(np.int64), nodes[rows], np.repeat(same, sizes[one]))])
+        return pa.Table.from_batches([_record(shared, keys[rows].view(np.int64), nodes[rows])])
 
     return texts.mapInArrow(cut, columns).groupBy("bucket").applyInArrow(gather, shared)
 
@@ -242,34 +244,37 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     ids = broadcast_within(wanted.select("doc_id"), wanted.count())
     segments = stored(_segments(texts.join(ids, "doc_id", "left_semi").select("text"), words), "shingle_join")
 
-    def tested(pairs: DataFrame) -> DataFrame:
-        of = lambda name: wanted.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"))
-        sized = pairs.join(of("a"), "a").join(of("b"), "b")
-        fit = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        return _links(sized.where(fit).select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total")), segments, percent)
-
-    least = shared.groupBy("segment").agg(F.min("node").alias("b"))
-    nearest = (shared.join(least, "segment").where("node <> b").groupBy("node", "b").agg(F.sum("weight").alias("n"))
-               .groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-    first = stored(tested(nearest), "shingle_join")
-    roots = components(first)
-
-    rooted = shared.join(roots, "node", "left").select("segment", "node", F.coalesce("root", "node").alias("root"))
-    open_ = rooted.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = stored(rooted.join(open_.select("segment"), "segment").join(wanted.select("node", "size", "sketch"), "node"), "shingle_join")
-    x, y = rest.alias("x"), rest.alias("y")
+    # Two sets differ in at least as many shingles as their sketches in bits.
     differ = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_LONGS))
-    may_link = differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
-    apart = stored(x.join(y, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.root") < F.col("y.root")) & may_link)
-                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "shingle_join")
-    # One more partner for each node connects most of a large group; pairs that are
-    # connected by then need no test.
-    more = first.union(stored(tested(apart.groupBy("a").agg(F.min("b").alias("b"))), "shingle_join"))
-    roots = components(more)
-    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    apart = (apart.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    roots = components(more.union(tested(apart)))
+    total = F.col("x.size") + F.col("y.size")
+    may_link = ((F.col("x.root") != F.col("y.root")) & (differ * (100 + percent) <= total * (100 - percent))
+                & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent))
+
+    def rooted(roots: DataFrame) -> DataFrame:
+        return wanted.join(roots, "node", "left").select("node", "size", "sketch", F.coalesce("root", "node").alias("root"))
+
+    def link_closest(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        known = rooted(roots)
+        near = (pairs.join(known.alias("x"), F.col("a") == F.col("x.node"))
+                .join(known.alias("y"), (F.col("b") == F.col("y.node")) & may_link)
+                .groupBy("a").agg(F.min(F.struct(differ.alias("differ"), "b", total.alias("total"))).alias("near")))
+        return stored(_links(near.select("a", "near.b", "near.total"), segments, percent), "shingle_join")
+
+    links, roots = None, wanted.select("node", F.col("node").alias("root"))
+    for turn in range(CENTRE_ROUNDS):
+        centres = shared.groupBy("segment").agg(F.min_by("node", F.xxhash64("node", "segment", F.lit(turn))).alias("b"))
+        pairs = shared.join(centres, "segment").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
+        found = link_closest(pairs, roots)
+        links = links.union(found) if links else found
+        roots = components(links)
+
+    members = shared.join(rooted(roots), "node")
+    open_ = members.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = stored(members.join(open_.select("segment"), "segment"), "shingle_join")
+    same_segment = (F.col("x.segment") == F.col("y.segment")) & (F.col("x.root") < F.col("y.root"))
+    apart = stored(rest.alias("x").join(rest.alias("y"), same_segment & may_link)
+                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), total.alias("total")).distinct(), "shingle_join")
+    roots = components(links.union(_links(apart, segments, percent)))
 
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
