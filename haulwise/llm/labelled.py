@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_texts(labelled: DataFrame, label: Column, per_label: int) -> list[tuple[str, object]]:
+def draw_texts(labelled: DataFrame, label: Column, per_label: int) -> DataFrame:
     """About ``per_label`` texts of each label, or all if there are fewer, chosen
-    by a hash of their ids: a list of (text, label) in a fixed order. Rows
-    without text or label are left out."""
+    by a hash of their ids: doc_id, text and label. Rows without text or label
+    are left out."""
     rows = labelled.select("doc_id", "text", label.alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
     sizes = dict(rows.groupBy("label").count().collect())
     if not sizes:
-        return []
+        return rows
     draw = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1_000_000))
     limit = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(1_000_000 * min(1, per_label / n)))])
-    chosen = rows.where(draw < limit[F.col("label")]).collect()
-    return [(r.text, r.label) for r in sorted(chosen, key=lambda r: (r.doc_id, r.text))]
+    return rows.where(draw < limit[F.col("label")])
+
+
+def in_order(rows: list) -> list[tuple[str, object]]:
+    """Drawn (doc_id, text, label) rows as (text, label) pairs in a fixed order."""
+    return [(text, label) for _, text, label in sorted(rows, key=lambda r: (r[0], r[1]))]
+
+
+def sample_texts(labelled: DataFrame, label: Column, per_label: int) -> list[tuple[str, object]]:
+    """The drawn texts on the driver."""
+    return in_order(draw_texts(labelled, label, per_label).collect())

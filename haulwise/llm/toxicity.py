@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.llm.labelled import sample_texts
+from haulwise.llm.labelled import draw_texts, in_order
 from haulwise.llm.store import arrow_schema
 from haulwise.llm.words import find_words, word_list
 
@@ -172,6 +172,18 @@ def learn(sample: list[tuple[str, object]]) -> tuple[WordModel, np.ndarray]:
     return fit(np.ones(len(sample), bool)), fit_logistic(x, toxic)
 
 
+_MODEL = "triple_weights binary, bias double, text_weights binary"
+
+
+def _learn_in_task(drawn: pa.Table) -> pa.Table:
+    """The model as one row, or none without texts of both labels."""
+    sample, rows = in_order(list(zip(*(drawn[c].to_pylist() for c in ("doc_id", "text", "label"))))), []
+    if len({bool(label) for _, label in sample}) > 1:
+        words, weights = learn(sample)
+        rows = [{"triple_weights": words.weights.astype(float).tobytes(), "bias": words.bias, "text_weights": weights.tobytes()}]
+    return pa.Table.from_pylist(rows, arrow_schema(_MODEL))
+
+
 def score_texts(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``): doc_id and score, the
     probability of ``labels.toxic``.
@@ -181,10 +193,13 @@ def score_texts(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFr
     both kinds all scores are 0. An empty table gives no rows.
     """
     usable = labels.where(may_learn).select(F.col("doc_id").alias("_labelled"), "toxic").where("toxic IS NOT NULL")
-    sample = sample_texts(docs.join(usable, docs["doc_id"] == F.col("_labelled")).select("doc_id", "text", "toxic"), F.col("toxic"), TRAIN_TEXTS)
-    if len({bool(label) for _, label in sample}) < 2:
+    drawn = draw_texts(docs.join(usable, docs["doc_id"] == F.col("_labelled")).select("doc_id", "text", "toxic"), F.col("toxic"), TRAIN_TEXTS)
+    # Learning takes some hundred MB, so a task does it and not the driver.
+    learned = drawn.groupBy().applyInArrow(_learn_in_task, _MODEL).first()
+    if not learned:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    model = docs.sparkSession.sparkContext.broadcast(learn(sample))
+    word_model = WordModel(np.frombuffer(learned.triple_weights), learned.bias)
+    model = docs.sparkSession.sparkContext.broadcast((word_model, np.frombuffer(learned.text_weights)))
     columns = "doc_id bigint, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
