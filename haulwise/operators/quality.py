@@ -95,6 +95,17 @@ def _cost_checks(m: Model) -> DataFrame:
     )
 
 
+def _negative_cost_check(m: Model) -> DataFrame:
+    return m.costs.agg(F.count_if(_negative_part()).alias("negative_cost"))
+
+
+def _missing_cost_check(m: Model) -> DataFrame:
+    """Rows per shipment_id without costs; both sides are reduced per id first."""
+    live = m.shipments.where("status <> 'cancelled'").groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_rows"))
+    costed = m.costs.select("shipment_id").distinct()
+    return live.join(costed, "shipment_id", "left_anti").agg(F.sum("_rows").alias("missing_cost"))
+
+
 def _keyed_checks(m: Model) -> DataFrame:
     """Missing costs, orphan delays and not-late delay pairs in one pass.
 
@@ -174,15 +185,15 @@ def audit(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Which fused pass answers each check, and the column it fills.
+# What answers each check on its own, and the column it fills.
 _CHECK_SOURCE = {
     NULL_WEIGHT: (_shipment_row_checks, "null_weight"),
     DELIVERED_NO_DATE: (_shipment_row_checks, "delivered_no_date"),
-    MISSING_COST: (_keyed_checks, "missing_cost"),
+    MISSING_COST: (_missing_cost_check, "missing_cost"),
     BAD_DISTANCE: (_route_checks, "bad_distance"),
     NEGATIVE_WEIGHT: (_shipment_row_checks, "negative_weight"),
     OVERWEIGHT: (_shipment_row_checks, "overweight"),
-    NEGATIVE_COST: (_cost_checks, "negative_cost"),
+    NEGATIVE_COST: (_negative_cost_check, "negative_cost"),
     ACTUAL_BEFORE: (_shipment_row_checks, "actual_before"),
     EXPECTED_BEFORE: (_shipment_row_checks, "expected_before"),
     DUPLICATE_COSTS: (_cost_checks, "duplicate_costs"),

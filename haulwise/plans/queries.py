@@ -18,6 +18,8 @@ from haulwise.operators import measures as M
 from haulwise.operators import quality as Q
 from haulwise.operators import reports as R
 from haulwise.operators import views as V
+from haulwise.plans import layers
+from haulwise.sources.io import new_run_dir
 
 # Selections the report's slicer jobs evaluate.
 SLICED_CARRIER_COUNT = 3  # the carriers with the smallest ids
@@ -92,11 +94,11 @@ def audit_raw_quality(spark: SparkSession, root: str) -> DataFrame:
 def audit_clean_quality(spark: SparkSession, root: str) -> DataFrame:
     """The same audit over the cleansed tables.
 
-    One plan: the audit branches share the cleansing's shuffles, which Spark
-    runs once and reuses. To audit a stored clean layer instead, pass
-    :func:`layers.stored_clean_model` to :func:`quality.audit`.
+    The cleansed tables are stored once for the audit's several passes, apart
+    from the clean layer that other jobs read.
     """
-    return Q.audit(C.cleanse(_model(spark, root)))
+    clean = layers.stored_clean_model(spark, _model(spark, root), new_run_dir(spark, "audit_clean_quality"))
+    return Q.audit(clean)
 
 
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:

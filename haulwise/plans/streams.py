@@ -52,8 +52,8 @@ def stream_late_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_cost_totals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost totals maintained as cost rows arrive."""
     run = new_run_dir(spark, "stream_monthly_cost_totals")
-    shipments = load_model(spark, root).shipments
-    S.run_until_caught_up(S.monthly_cost_totals(_stream(spark, root, "costs"), shipments,
+    S.run_until_caught_up(S.monthly_cost_totals(_stream(spark, root, "costs"),
+                                                lambda session: load_model(session, root).shipments,
                                                 f"{run}/totals", f"{run}/checkpoint"))
     return X.conform(S.read_totals(spark, f"{run}/totals"),
                      "month date, cost_rows bigint, total_cost decimal(20,2)")

@@ -90,33 +90,27 @@ def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int = 1,
                partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order.
 
-    Rows are range-partitioned on the order and stored once with a reliable
-    checkpoint in the shared folder: the range boundaries come from sampling,
-    so the per-partition counts and the numbering must read the same stored
-    partitioning. Each partition is then numbered on its own and shifted by
-    the row count of all earlier partitions; only those counts (one row per
-    partition, a bound fixed by ``partitions``) are broadcast. ``order_by``
-    should be unique for a deterministic result.
+    Rows are range-partitioned on the order, sorted, marked with their place in
+    the partition and stored once with a reliable checkpoint in the shared
+    folder: the range boundaries come from sampling, so counts and numbers must
+    come from the same stored rows. Each place is then shifted by the row count
+    of all earlier partitions; only those counts (one row per partition, a bound
+    fixed by ``partitions``) are broadcast. ``order_by`` should be unique for a
+    deterministic result.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpoint(
-        df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))
-    )
-    out = numbered.join(F.broadcast(offsets), "_part")
-    return out.withColumn(
-        id_col, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("bigint")
-    ).drop("_part", "_rn", "_offset")
+    # The generated ids hold the partition above bit 33 and the place below it.
+    ranged = checkpoint(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+                        .withColumn("_at", F.monotonically_increasing_id()))
+    placed = ranged.withColumns({"_part": F.shiftright("_at", 33),
+                                 "_place": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_part").withColumn(
+        id_col, (F.col("_offset") + F.col("_place") + F.lit(start)).cast("bigint")
+    ).drop("_at", "_part", "_place", "_offset")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

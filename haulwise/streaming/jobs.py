@@ -19,6 +19,8 @@ always see one complete set of totals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,22 +99,50 @@ def late_delivery_alerts(shipments: DataFrame, table: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def monthly_cost_totals(costs: DataFrame, shipments: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+def _add_costs(table: str, load_shipments: Callable[[SparkSession], DataFrame]):
+    """Adds each batch of cost rows to the totals of the batch before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = layers.latest_version(spark, table)
+        done = int(last.rsplit("/v", 1)[1].split("-")[0]) if last else -1
+        if done > batch_id:
+            raise ValueError(f"the totals under {table} belong to another checkpoint")
+        if done == batch_id:  # committed just before a restart
+            return
+        costs = batch.where("shipment_id IS NOT NULL").groupBy("shipment_id").agg(
+            F.count(F.lit(1)).alias("cost_rows"), X.sum_money(X.total_cost()).alias("total_cost"))
+        if last:  # costs that came before their shipment
+            waiting = layers.read_object(spark, last, "costs").where("NOT known")
+            costs = costs.unionByName(waiting.select(*costs.columns))
+        months = (load_shipments(spark).select("shipment_id", X.month_start("shipment_date").alias("month"))
+                  .join(costs.select("shipment_id"), "shipment_id", "left_semi")
+                  .dropDuplicates(["shipment_id"]).withColumn("known", F.lit(True)))
+        placed = costs.join(months, "shipment_id", "left").withColumn("known", F.col("known").isNotNull())
+
+        path = layers.new_version(table, f"{batch_id:012d}")
+        counts = layers.write_all(path, {"costs": placed})
+        columns = ["month", "cost_rows", "total_cost"]
+        sums = layers.read_object(spark, path, "costs").where("known").select(*columns)
+        if last:
+            sums = sums.unionByName(layers.read_object(spark, last, "totals").select(*columns))
+        totals = sums.groupBy("month").agg(F.sum("cost_rows").alias("cost_rows"),
+                                           X.sum_money("total_cost").alias("total_cost"))
+        layers.commit(spark, path, counts | layers.write_all(path, {"totals": totals}))
+    return write
+
+
+def monthly_cost_totals(costs: DataFrame, load_shipments: Callable[[SparkSession], DataFrame], table: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Monthly cost rows and totals by dispatch month, however late a cost is booked.
 
-    ``shipments`` is a static table; each cost_id counts once and cost rows
-    of unknown shipments drop.
+    Each cost_id counts once. ``load_shipments`` reads the shipments anew for every
+    batch, so that shipments added while the job runs are found; of them only those
+    with new costs are kept. Costs of unknown shipments wait until a later batch
+    finds their shipment. ``table`` and ``checkpoint`` belong together: begin or
+    resume with both.
     """
-    months = shipments.dropDuplicates(["shipment_id"]).select(
-        "shipment_id", X.month_start("shipment_date").alias("month"))
-    joined = costs.dropDuplicates(["cost_id"]).join(months, "shipment_id")
-    totals = joined.groupBy("month").agg(
-        F.count(F.lit(1)).alias("cost_rows"),
-        X.sum_money(X.total_cost()).alias("total_cost"),
-    )
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(_commit_totals(table))
-              .option("checkpointLocation", checkpoint))
+    writer = (costs.dropDuplicates(["cost_id"]).writeStream.outputMode("append")
+              .foreachBatch(_add_costs(table, load_shipments)).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 

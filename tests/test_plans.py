@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -60,3 +61,25 @@ def test_broadcast_only_within_the_row_bound(spark):
         assert "BroadcastHashJoin" not in plan_of(unhinted)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_single_checks_read_only_what_they_need(spark, data_dir):
+    negative = plan_of(queries.dq_negative_cost(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning" not in negative
+    missing = plan_of(queries.dq_missing_cost(spark, f"{data_dir}/sf0.001"))
+    assert "delays.parquet" not in missing and "costs.parquet" in missing
+
+
+def test_ids_shuffle_only_the_counts_of_partitions(spark, data_dir):
+    plan = plan_of(queries.assign_load_ids(spark, f"{data_dir}/sf0.001"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in shuffled] == ["_part, count"]
+
+
+def test_forecasts_start_from_stored_monthly_totals(spark, data_dir):
+    assert "parquet" not in plan_of(forecasts.forecast_lane_monthly_cost(spark, f"{data_dir}/sf0.001"))
+
+
+def test_clean_audit_starts_from_stored_tables(spark, data_dir):
+    plan = plan_of(queries.audit_clean_quality(spark, f"{data_dir}/sf0.001"))
+    assert "sf0.001" not in plan and "audit_clean_quality" in plan

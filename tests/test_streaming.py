@@ -81,12 +81,50 @@ def test_monthly_cost_totals_count_late_rows_once(spark, data_dir, tmp_path):
     early.coalesce(1).write.parquet(str(src / "a"))
     table, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
     S.run_until_caught_up(S.monthly_cost_totals(
-        S.read_stream(spark, "costs", str(src / "*")), m.shipments, table, ck))
+        S.read_stream(spark, "costs", str(src / "*")), lambda _: m.shipments, table, ck))
     late_rows.unionByName(late_rows.limit(3)).coalesce(1).write.parquet(str(src / "b"))
     S.run_until_caught_up(S.monthly_cost_totals(
-        S.read_stream(spark, "costs", str(src / "*")), m.shipments, table, ck))
+        S.read_stream(spark, "costs", str(src / "*")), lambda _: m.shipments, table, ck))
     months = m.unique_shipments().select("shipment_id", X.month_start("shipment_date").alias("month"))
     want = m.costs.join(months, "shipment_id").groupBy("month").agg(
         F.count(F.lit(1)), F.sum(X.total_cost()))
     got = S.read_totals(spark, table).select("month", "cost_rows", "total_cost")
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_monthly_cost_totals_find_shipments_added_while_running(spark, data_dir, tmp_path):
+    m = load_model(spark, f"{data_dir}/sf0.001")
+    ids = [r[0] for r in m.costs.join(m.shipments, "shipment_id").select("shipment_id").distinct()
+           .orderBy("shipment_id").limit(3).collect()]
+    costs, shipments = m.costs.dropDuplicates(["cost_id"]), str(tmp_path / "shipments")
+    feed = str(tmp_path / "feed")
+
+    def add(df, folder, k):
+        df.where(f"shipment_id = {ids[k]}").coalesce(1).write.mode("append").parquet(folder)
+
+    def counted():
+        query.processAllAvailable()
+        return sum(r["cost_rows"] for r in S.read_totals(spark, table).collect())
+
+    n = [costs.where(f"shipment_id = {i}").count() for i in ids]
+    add(m.shipments, shipments, 0)
+    add(costs, f"{feed}/a", 0)
+    table = str(tmp_path / "totals")
+    query = S.monthly_cost_totals(S.read_stream(spark, "costs", f"{feed}/*"), lambda s: s.read.parquet(shipments),
+                                  table, str(tmp_path / "ck"), available_now=False)
+    try:
+        assert counted() == n[0]
+        add(m.shipments, shipments, 1)
+        add(costs, f"{feed}/b", 1)
+        assert counted() == n[0] + n[1]
+        # A cost that comes before its shipment counts as soon as that is known.
+        add(costs, f"{feed}/c", 2)
+        assert counted() == n[0] + n[1]
+        add(m.shipments, shipments, 2)
+        add(costs, f"{feed}/d", 0)
+        costs.where(f"shipment_id = {ids[0]}").limit(1).selectExpr(
+            "cost_id + 1000000000 AS cost_id", *[c for c in costs.columns if c != "cost_id"]
+        ).coalesce(1).write.parquet(f"{feed}/e")
+        assert counted() == sum(n) + 1
+    finally:
+        query.stop()
