@@ -43,16 +43,15 @@ def _cents(weight: str = "weight_kg"):
     return (F.col(weight) * 100).cast("bigint")
 
 
-def _median_money(cents="cents", freq: str | None = None):
+def _median_money(cents: str, freq: str):
     """Exact interpolated median of integer cents, rounded half up, as money.
 
     The middle of two integers is exact in a double (a whole or a half), so
     rounding it gives the half-up result the decimal median has. Spark's
-    ``percentile`` keeps a count per distinct value (weighted by ``freq`` when
-    given) and merges partial results, so memory follows the number of
+    ``percentile`` keeps a count per distinct value (weighted by ``freq``) and merges partial results, so memory follows the number of
     distinct weights, not rows.
     """
-    q = F.percentile(cents, 0.5) if freq is None else F.percentile(cents, 0.5, F.col(freq))
+    q = F.percentile(cents, 0.5, F.col(freq))
     return (F.round(q, 0).cast("decimal(14,0)") / 100).cast(X.MONEY)
 
 
@@ -68,14 +67,12 @@ def weight_medians(shipments: DataFrame) -> DataFrame:
     """(cargo_type, median_weight, shipment_count) over known weights.
 
     Expects each shipment once with signs already corrected. NULL cargo_type
-    forms its own group; a type with no known weight has no row. One
-    aggregate: ``percentile`` combines its value counts map-side.
+    forms its own group; a type with no known weight has no row. Shipments are
+    counted by weight first, so that few rows meet at each cargo type.
     """
-    known = shipments.where(F.col("weight_kg").isNotNull())
+    known = weight_histogram(shipments).where("cents IS NOT NULL")
     return known.groupBy("cargo_type").agg(
-        _median_money(_cents()).alias("median_weight"),
-        F.count(F.lit(1)).alias("shipment_count"),
-    )
+        _median_money("cents", "n").alias("median_weight"), F.sum("n").alias("shipment_count"))
 
 
 def _group_medians(hist: DataFrame) -> DataFrame:
@@ -83,30 +80,6 @@ def _group_medians(hist: DataFrame) -> DataFrame:
         "cargo_type").agg(_median_money("cents", "n").alias("_group_median"))
 
 
-def impute_group_median(shipments: DataFrame) -> DataFrame:
-    """Fill NULL weights with the median of their cargo type.
-
-    Expects each shipment once. A NULL cargo_type never matches a median. The
-    median table has one row per cargo type.
-    """
-    medians = weight_medians(shipments).where(F.col("cargo_type").isNotNull()).select(
-        "cargo_type", F.col("median_weight").alias("_group_median"))
-    return shipments.join(medians, "cargo_type", "left").withColumn(
-        "weight_kg", F.coalesce(F.col("weight_kg"), F.col("_group_median"))
-    ).drop("_group_median").select(*shipments.columns)
-
-
-def impute_global_median(shipments: DataFrame) -> DataFrame:
-    """Fill what is left with the median of all weights, including filled ones.
-
-    If no weight is known the weights stay NULL.
-    """
-    overall = shipments.where(F.col("weight_kg").isNotNull()).agg(_median_money(_cents()))
-    return shipments.withColumn(
-        "weight_kg", F.coalesce(F.col("weight_kg"), overall.scalar())
-    )
-
-
 def count_cargo_types(shipments: DataFrame) -> int:
     """Number of cargo types, a bound on the rows of the median table; reads one
     column and combines map-side."""

@@ -265,11 +265,6 @@ def dq_duplicate_costs(m: Model) -> DataFrame:
     return audit_check(m, DUPLICATE_COSTS)
 
 
-def dq_top_duplicate_costs(m: Model, n: int = 20) -> DataFrame:
-    """The shipment_ids with the most cost rows."""
-    return top_duplicate_costs(m.costs, n)
-
-
 def dq_near_duplicate_shipments(m: Model) -> DataFrame:
     """Groups of shipment rows equal in carrier, route, date and weight."""
     return audit_check(m, NEAR_DUPLICATES)
@@ -321,16 +316,6 @@ def top_duplicate_costs(costs: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def dq_summary(m: Model) -> DataFrame:
-    """Alias of :func:`summary`."""
-    return summary(m)
-
-
-def dq_report(m: Model) -> DataFrame:
-    """Alias of :func:`audit`."""
-    return audit(m)
-
-
 def summary(m: Model) -> DataFrame:
     """One-row overview: totals with null, negative and duplicated-cost counts.
 
@@ -419,11 +404,6 @@ UNIQUE_KEYS = [
 ]
 
 
-def validate_keys(m: Model) -> DataFrame:
-    """Alias of :func:`duplicate_keys`."""
-    return duplicate_keys(m)
-
-
 def duplicate_keys(m: Model) -> DataFrame:
     """Key values stored more than once, and NULL keys, per checked column."""
     tables = m.tables()
@@ -439,11 +419,6 @@ def duplicate_keys(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def validate_foreign_keys(m: Model) -> DataFrame:
-    """Alias of :func:`foreign_key_violations`."""
-    return foreign_key_violations(m)
-
-
 def foreign_key_violations(m: Model) -> DataFrame:
     """Rows whose non-NULL reference matches no parent key, one row per copy."""
     refs = [

@@ -6,8 +6,6 @@
   defaults would.
 * :func:`assign_ids` numbers rows consecutively in load order without pulling
   them through one task.
-* :func:`write_tables` writes a model as Parquet, shipments laid out by
-  dispatch year, with column descriptions kept as field metadata.
 * :func:`load_model_jdbc` imports the five tables from a relational database
   with partitioned reads.
 * :func:`shared_dir` resolves where jobs write: the cluster's shared
@@ -22,8 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulwise.functions.exprs import total_cost
-from haulwise.model import Model, table_path
+from haulwise.model import Model
 from haulwise.sources import schemas
 
 # Defaults the declared schema supplies for omitted columns. The load time
@@ -55,7 +52,7 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
 
     The schema is given to the reader, so no file footers are read to infer
     it. Only the declared columns are returned: a partition column added by
-    :func:`write_tables` or a stale ``total_cost`` in a feed is ignored.
+    a stored layer or a stale ``total_cost`` in a feed is ignored.
     """
     reader = spark.read.format(fmt).schema(schemas.schema(name))
     if fmt == "csv":
@@ -133,29 +130,6 @@ def with_descriptions(df: DataFrame, name: str) -> DataFrame:
     ])
 
 
-def write_tables(m: Model, root: str) -> None:
-    """Write the five tables under ``root``, which must not exist yet.
-
-    costs gain ``total_cost`` (always recomputed). shipments are laid out by
-    dispatch year and sorted by date inside each file, so year filters prune
-    directories and date filters skip row groups. To replace a layer as a
-    whole, write a new version with :mod:`haulwise.sources.layers`.
-    """
-    for name, df in m.tables().items():
-        if name == "costs":
-            df = df.withColumn("total_cost", total_cost())
-        df = with_descriptions(df, name)
-        writer_df = df
-        path = table_path(root, name)
-        if name == "shipments":
-            writer_df = (df.withColumn("dispatch_year", F.year("shipment_date"))
-                         .repartition("dispatch_year", "shipment_id")
-                         .sortWithinPartitions("shipment_date"))
-            writer_df.write.partitionBy("dispatch_year").parquet(path)
-        else:
-            writer_df.write.parquet(path)
-
-
 def register_views(m: Model, views: dict[str, DataFrame] | None = None) -> None:
     """Make the tables and any views queryable by name with ``spark.sql``.
 
