@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.llm.labelled import sample_texts
+from haulwise.llm.labelled import draw, in_order
 from haulwise.llm.store import arrow_schema
 from haulwise.llm.words import find_words, word_list
 
@@ -201,7 +201,8 @@ def identify(docs: DataFrame, may_learn: Column) -> DataFrame:
     no letter, and all texts if there is nothing to learn from, get ``und`` and 0.
     An empty table gives no rows.
     """
-    sample = sample_texts(docs.where(may_learn), F.col("lang"), TRAIN_TEXTS)
+    labelled = docs.where(may_learn).where("text IS NOT NULL").select("doc_id", "text", F.col("lang").alias("label"))
+    sample = in_order(draw(labelled, TRAIN_TEXTS).collect())
     if not sample:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast("array<double>").alias("shares"))
     shared = docs.sparkSession.sparkContext.broadcast(learn(sample))

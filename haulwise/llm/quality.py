@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.joins import broadcast_within
-from haulwise.llm.labelled import sample_texts
+from haulwise.llm.labelled import draw_texts, in_order
 from haulwise.llm.store import arrow_schema, stored
 from haulwise.llm.toxicity import fit_logistic
 from haulwise.llm.words import SPACE, text_bytes, find_words
@@ -55,8 +55,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, may_learn: Column, level
     Null texts are empty and null levels form groups. Without labels of both kinds
     every text_score is 0.5. An empty table gives no rows.
     """
-    usable = labels.where(may_learn).select(F.col("doc_id").alias("_labelled"), "quality").where("quality IS NOT NULL")
-    sample = sample_texts(docs.join(usable, docs["doc_id"] == F.col("_labelled")).select("doc_id", "text", "quality"), F.col("quality"), TRAIN_TEXTS)
+    sample = in_order(draw_texts(docs, labels.where(may_learn), F.col("quality"), TRAIN_TEXTS).collect())
     weights = None
     if len({label for _, label in sample}) == 2:
         weights = fit_logistic(text_features(pa.array([t for t, _ in sample], pa.string())), np.array([float(label) for _, label in sample]))

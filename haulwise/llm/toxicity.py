@@ -192,8 +192,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFr
     holds; only texts are used as input. Null texts are empty. Without labels of
     both kinds all scores are 0. An empty table gives no rows.
     """
-    usable = labels.where(may_learn).select(F.col("doc_id").alias("_labelled"), "toxic").where("toxic IS NOT NULL")
-    drawn = draw_texts(docs.join(usable, docs["doc_id"] == F.col("_labelled")).select("doc_id", "text", "toxic"), F.col("toxic"), TRAIN_TEXTS)
+    drawn = draw_texts(docs, labels.where(may_learn), F.col("toxic"), TRAIN_TEXTS)
     # Learning takes some hundred MB, so a task does it and not the driver.
     learned = drawn.groupBy().applyInArrow(_learn_in_task, _MODEL).first()
     if not learned:
