@@ -27,8 +27,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
-    return shingle_join.drop_similar(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return shingle_join.drop_similar(docs, words=5, percent=80)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from haulwise.llm import (chat, decontamination, exact_dedup, html_extraction, interpolated_lm, language_id, packing, quality,
                           shingle_join, toxicity)
 from haulwise.llm.tokens import Encoder
@@ -89,15 +90,24 @@ def test_similar_documents(docs, texts):
     assert {tuple(r) for r in shingle_join.link_similar(docs).collect()} == expected
 
 
-def test_sets_above_the_threshold_share_a_segment():
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{k}" for k in range(14)]
+    # Alike in 9 of 11 shingles of five words, and in 10 of 12 of four.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "other"])), (3, "something else")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_above_the_threshold_share_a_segment(percent):
     rng = np.random.default_rng(1)
     for size in [*range(2, 60), 100, 300, 1000]:
         a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
         for gone in range(0, size + 1):
             b = np.sort(np.concatenate([a[gone:], rng.integers(0, 2**64, gone // 2, dtype=np.uint64)]))
             shared, union = size - gone, size + gone // 2
-            if gone and 100 * shared >= 85 * union:
-                assert np.intersect1d(shingle_join.segment_keys(a), shingle_join.segment_keys(b)).size
+            if gone and 100 * shared >= percent * union:
+                assert np.intersect1d(shingle_join.segment_keys(a, percent), shingle_join.segment_keys(b, percent)).size
 
 
 def test_language_model(docs, texts):
