@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from haulwise.llm.store import arrow_schema, size_of, stored
 from haulwise.llm.words import find_words, mix
 
-ORDER = 2
-# Text in one block. Its n-grams take about eight times as much memory.
+ORDER = 3
+# Text in one block. Its n-grams take about twelve times as much memory.
 BLOCK_BYTES = 12_000_000
 MIN_BLOCKS = 8
 BUCKETS = 48  # contexts are bucketed by the binary logarithm of their frequency

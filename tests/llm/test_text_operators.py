@@ -123,6 +123,15 @@ def test_language_model(docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_knows_two_words_of_context(spark):
+    # The last word follows from the two before it together, but from neither alone.
+    seen, unseen = ["a x p", "a y q", "b x q", "b y p"], ["a x q", "a y p", "b x p", "b y q"]
+    rows = [(i, seen[i % 4]) for i in range(200)] + [(1000 + i, t) for i, t in enumerate(seen + unseen)]
+    scored = interpolated_lm.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 1000)
+    score = {r.doc_id - 1000: r.score for r in scored.where("NOT learned").collect()}
+    assert min(score[i] for i in range(4)) > max(score[i] for i in range(4, 8)) + 0.5
+
+
 def test_counts_survive_packing():
     for counts in ([], [0], [1, 255, 256, 2**40]):
         assert interpolated_lm.unpack(interpolated_lm.pack(np.array(counts, np.int64))).tolist() == counts
