@@ -24,12 +24,16 @@ from haulwise.llm.store import arrow_schema, stored
 SILENT = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
 # Elements that hold parts of a page, and those among them that never hold the article.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table", "ul", "ol", "blockquote", "figure"}
+WHOLE = {"html", "body", "main", "article"}  # never furniture, whatever their names
 FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "hr", "address", "figcaption", "caption"}
 # Words in classes and ids of containers that aren't part of the article.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Classes that tell a state of the page, such as has-sidebar or comments-open.
+STATES = re.compile(r"(?<!\S)(?:(?:has|is|with|without|no|show|hide)[_-]\S+"
+                    r"|\S+[_-](?:open|opened|closed|enabled|disabled|visible|hidden|active|inactive|on|off))(?!\S)", re.I)
 
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -60,7 +64,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 yield found
             if not closing:
                 names = " ".join("".join(n) for n in _NAMES.findall(m[4]))
-                hide = tag in FURNITURE or bool(FURNITURE_NAMES.search(names))
+                hide = tag in FURNITURE or tag not in WHOLE and bool(FURNITURE_NAMES.search(STATES.sub("", names)))
                 hidden += hide
                 path.append((tag, ("-" if hide else "") + ".".join([tag, *_NUMBERS.sub("", names).lower().split()])))
             elif any(tag == t for t, _ in path):

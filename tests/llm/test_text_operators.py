@@ -182,6 +182,14 @@ def test_main_text(spark):
     assert got == {**dict.fromkeys(range(5), "A & B\n\nOne two three\n\nfour"), 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<html class=nav-fixed><body class='home has-sidebar'><p>Text</p><div class=sidebar>No</div>",
+    "<main id=menu><article class='post comments-open'><p>Text</p><div class='comments'>No</div></article></main>",
+    "<div class='content with-sidebar comments_closed'><p>Text</p><div class='left-sidebar'>No</div></div>"])
+def test_names_of_the_whole_page_and_its_states_hide_nothing(page):
+    assert [text for _, text, _ in html_extraction.blocks(page)] == ["Text"]
+
+
 @pytest.mark.parametrize("budget", [60, 1024])
 def test_chat_round_trip(spark, budget):
     marks = "\\b\\### user: </turn>\n <x> \\"
