@@ -5,12 +5,18 @@ they hold outside of links; the scores are votes for the containers' generalised
 paths (tags with their classes, numbers left out) and Spark sums them per host.
 The winning path says where a page's main text is; a page that hasn't got that
 path uses its own best container.
+
+An article's title, lead or sections may lie around the container with most text.
+So the winner is widened to the outermost container that adds article text only:
+text outside of links that isn't the same on all of the host's pages.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +40,8 @@ FURNITURE_NAMES = re.compile(
 # Classes that tell a state of the page, such as has-sidebar or comments-open.
 STATES = re.compile(r"(?<!\S)(?:(?:has|is|with|without|no|show|hide)[_-]\S+"
                     r"|\S+[_-](?:open|opened|closed|enabled|disabled|visible|hidden|active|inactive|on|off))(?!\S)", re.I)
+# So much of what a wider container adds must be article text.
+ARTICLE_SHARE = 0.8
 
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -99,15 +107,49 @@ def votes(page: str) -> dict[str, float]:
     return {k: v / total for k, v in out.items() if v > 0}
 
 
+def own_texts(page: str) -> dict[str, tuple[int, int, int]]:
+    """Of each container's own blocks: characters, those in links, and a checksum."""
+    out: dict[str, tuple[int, int, int]] = {}
+    for path, text, linked in blocks(page):
+        size, links, check = out.get(key := ">".join(path), (0, 0, 0))
+        out[key] = size + len(text), links + linked, zlib.crc32(text.encode("utf-8", "replace"), check)
+    return out
+
+
+def widen(path: str, around: dict[int, tuple[int, int]]) -> str:
+    """The outermost container around ``path`` that adds article text only, or an
+    enclosing article. ``around`` has, by how many steps their paths share with
+    ``path``, the characters of other containers and those that are article text."""
+    steps = path.split(">")
+    best, size, good = len(steps), 0, 0
+    for depth in range(len(steps) - 1, 0, -1):
+        more, fine = around.get(depth, (0, 0))
+        size, good = size + more, good + fine
+        if more and (re.match(r"article\b", steps[depth - 1]) or good >= ARTICLE_SHARE * size):
+            best = depth
+    return ">".join(steps[:best])
+
+
+def best_container(page: str) -> str | None:
+    """Where the page's main text is, as far as the page alone tells."""
+    own = votes(page)
+    if not own:
+        return None
+    path, around = max(own, key=own.get), {}
+    steps = path.split(">")
+    for other, (size, linked, _) in own_texts(page).items():
+        depth = len(os.path.commonprefix([steps, other.split(">")]))
+        more, fine = around.get(depth, (0, 0))
+        around[depth] = more + size, fine + size * (2 * linked < size)
+    return widen(path, around)
+
+
 def extract(page: str, path: str | None) -> str:
     """Text of the blocks in containers with ``path``, or else in the page's own
     best container; blocks are parted by an empty line."""
     found = [(">".join(p) + ">", text) for p, text, _ in blocks(page)]
-    for root in (path, max(own := votes(page), key=own.get, default=None) if path is None or not any(p.startswith(path + ">") for p, _ in found) else None):
-        inside = [text for p, text in found if root is not None and p.startswith(root + ">")]
-        if inside:
-            return "\n\n".join(inside)
-    return "\n\n".join(text for _, text in found)
+    inside = lambda root: [text for p, text in found if root is not None and p.startswith(root + ">")]
+    return "\n\n".join(inside(path) or inside(best_container(page)) or [text for _, text in found])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -119,22 +161,42 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    ballot, result = "host string, path string, vote double", "page_id bigint, url string, text string, path string"
+    ballot = "host string, path string, vote double, size bigint, linked bigint, pages bigint, low bigint, high bigint"
+    result = "page_id bigint, url string, text string, path string"
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], float] = {}
+            sums: dict[tuple[str, str], list] = {}
             for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 for path, share in votes(page).items():
-                    sums[name, path] = sums.get((name, path), 0) + share
-            yield pa.record_batch([pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()),
-                                   pa.array(list(sums.values()), pa.float64())], schema=arrow_schema(ballot))
+                    sums.setdefault((name, path), [0.0, 0, 0, 0, None, None])[0] += share
+                for path, (size, linked, check) in own_texts(page).items():
+                    x = sums.setdefault((name, path), [0.0, 0, 0, 0, None, None])
+                    x[1:] = (x[1] + size, x[2] + linked, x[3] + 1, check if x[4] is None else min(x[4], check),
+                             check if x[5] is None else max(x[5], check))
+            columns = zip(*(key + tuple(x) for key, x in sums.items())) if sums else [[]] * 8
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow_schema(ballot))], schema=arrow_schema(ballot))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(page, path) for page, path in zip(batch["html"].to_pylist(), batch["path"].to_pylist())]
-            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), batch["path"]], schema=arrow_schema(result))
-
-    summed = rows.select("host", "html").mapInArrow(vote, ballot).groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("vote"))
-    winners = stored(summed.groupBy("host").agg(F.max_by("path", F.struct("vote", "path")).alias("path")), "html_extraction")
-    return rows.join(broadcast_within(winners, winners.count()), "host", "left").select("page_id", "url", "html", "path").mapInArrow(read, result)
+            paths = [path and widen(path, {x["depth"]: (x["size"], x["good"]) for x in around or []})
+                     for path, around in zip(batch["path"].to_pylist(), batch["around"].to_pylist())]
+            texts = [extract(page, path) for page, path in zip(batch["html"].to_pylist(), paths)]
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string())], schema=arrow_schema(result))
+
+    summed = stored(rows.select("host", "html").mapInArrow(vote, ballot).groupBy("host", "path").agg(
+        F.round(F.sum("vote"), 6).alias("vote"), F.sum("size").alias("size"), F.sum("linked").alias("linked"),
+        (F.min("low") < F.max("high")).alias("varies"), (F.sum("pages") > 1).alias("again")), "html_extraction")
+    winners = stored(summed.where("vote > 0").groupBy("host").agg(F.max_by("path", F.struct("vote", "path")).alias("path"),
+                                                                      F.max_by("varies", F.struct("vote", "path")).alias("differ")), "html_extraction")
+    hosts = winners.count()
+    # How many steps from the outermost on each container shares with the winner.
+    steps, other = F.split("path", ">"), F.split("other", ">")
+    depth = F.size(F.filter(F.sequence(F.lit(1), F.size(steps)), lambda k: F.slice(steps, 1, k) == F.slice(other, 1, k)))
+    # That a text is on all pages tells nothing if the winner's own text is, too.
+    article = (F.col("linked") * 2 < F.col("size")) & (F.col("varies") | ~F.col("again") | ~F.coalesce("differ", F.lit(False)))
+    around = (summed.where("size > 0").withColumnRenamed("path", "other").join(broadcast_within(winners, hosts), "host")
+              .groupBy("host", "path", depth.alias("depth")).agg(F.sum("size").alias("size"), F.sum(F.when(article, F.col("size")).otherwise(0)).alias("good"))
+              .groupBy("host", "path").agg(F.collect_list(F.struct("depth", "size", "good")).alias("around")))
+    chosen = stored(around, "html_extraction")
+    return rows.join(broadcast_within(chosen, hosts), "host", "left").select("page_id", "url", "html", "path", "around").mapInArrow(read, result)

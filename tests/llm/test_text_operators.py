@@ -190,6 +190,19 @@ def test_names_of_the_whole_page_and_its_states_hide_nothing(page):
     assert [text for _, text, _ in html_extraction.blocks(page)] == ["Text"]
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<article><h1>Title {0}</h1><p>Lead {0}<div class=body><p>{1}</div><section><p>End {0}</section></article>", "Title {0}|Lead {0}|{1}|End {0}"),
+    ("<div class=text><p>Before {0}<ul><li>{1}<li>{1}</ul><p>After {0}</div>", "Before {0}|{1}|{1}|After {0}"),
+    ("<main><p>Before {0}<table><tr><td>{1}</td></tr></table><p>After {0}</main>", "Before {0}|{1}|After {0}")])
+def test_main_text_has_what_lies_around_its_largest_part(spark, page, expected):
+    around = "<body><div class=top><a href=/>Home</a> <a href=/all>All pages</a></div>{}<div class=legal>All rights reserved</div>"
+    rows = [(i, "http://a.example/", around.format(page.format(i, f"long text {i} " * 30))) for i in range(4)]
+    got = html_extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(got) == 4
+    for r in got:
+        assert r.text.split("\n\n") == expected.format(r.page_id, ("long text %d " % r.page_id * 30).strip()).split("|")
+
+
 @pytest.mark.parametrize("budget", [60, 1024])
 def test_chat_round_trip(spark, budget):
     marks = "\\b\\### user: </turn>\n <x> \\"
