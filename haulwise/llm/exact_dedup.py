@@ -66,5 +66,9 @@ def find_copies(docs: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    return without(docs, stored(find_copies(docs).where("NOT kept").select("doc_id"), "exact_dedup"))
+    """``docs`` with one row, of the smallest id, of each group of equal texts. Rows
+    are told apart by a stored key, as ids may be repeated."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "exact_dedup")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    copies = find_copies(rows.select(key.alias("doc_id"), "text")).where("NOT kept")
+    return without(rows, stored(copies.select("doc_id._row"), "exact_dedup"), "_row").drop("_row")

@@ -74,6 +74,12 @@ def test_copies(docs, texts, run_rows):
     assert exact_dedup.drop_copies(docs).count() == len(groups)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "a"), (None, "a"), (None, "c"), (None, "c")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (3, "b"), (None, "c")]
+
+
 def test_similar_documents(docs, texts):
     sets = []
     for t in texts:
