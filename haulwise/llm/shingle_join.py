@@ -242,7 +242,11 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     wanted = stored(shared.select("node").distinct().join(sizes, "node"), "shingle_join")
     ids = broadcast_within(wanted.select("doc_id"), wanted.count())
-    segments = stored(_segments(texts.join(ids, "doc_id", "left_semi").select("text"), words), "shingle_join")
+    segments = _segments(texts.join(ids, "doc_id", "left_semi").select("text"), words)
+    if nodes.join(ids, "doc_id", "left_semi").count() > wanted.count():
+        # Repeated rows would count each overlap again.
+        segments = segments.dropDuplicates(["node", "fragment"])
+    segments = stored(segments, "shingle_join")
 
     # Two sets differ in at least as many shingles as their sketches in bits.
     differ = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_LONGS))

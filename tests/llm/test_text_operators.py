@@ -80,6 +80,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (3, "b"), (None, "c")]
 
 
+def test_repeated_rows_link_with_nothing_else(spark):
+    words = [f"w{k}" for k in range(8000)]
+    # The second text shares three quarters of the first one's shingles.
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join([*words[:6000], *(f"x{k}" for k in range(2000))]))]
+    found = shingle_join.link_similar(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 2)]
+
+
 def test_similar_documents(docs, texts):
     sets = []
     for t in texts:
