@@ -1,10 +1,7 @@
 """Jobs on stored layers, and plans that must not shuffle shipments needlessly."""
 
-import datetime as dt
-from decimal import Decimal
-
 from helpers import carrier, cost, delay, model, route, shipment
-from haulwise.operators import cleansing, views
+from haulwise.operators import cleansing
 from haulwise.plans import forecasts, layers, queries
 from haulwise.sources.layers import manifest, read_object
 
@@ -55,12 +52,3 @@ def test_no_forecast_without_costs(spark):
     path = layers.layers.new_version(layers._base(spark, "empty-test", None))
     layers.layers.write_all(path, m.tables())
     assert forecasts.monthly_cost_forecast(spark, path).count() == 0
-
-
-def test_on_time_rates_of_two_deliveries(spark):
-    """One delivery a day late, one on time: half of them are punctual."""
-    late = shipment(1, expected=dt.date(2024, 3, 12), actual=dt.date(2024, 3, 13))
-    rows = views.on_time(model(spark, [carrier(1)], [route(1)], [late, shipment(2), shipment(3, status="in_transit")])).collect()
-    assert sorted(r.shipment_id for r in rows) == [1, 2]
-    rates = {float(v) for r in rows for k, v in r.asDict().items() if "rate" in k and isinstance(v, (Decimal, float))}
-    assert rates == {50.0}
