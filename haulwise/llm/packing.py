@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwise.llm.store import arrow_schema, stored
-from haulwise.llm.tokens import Encoder
+from haulwise.llm.store import arrow_schema, slices, stored
+from haulwise.llm.tokens import Encoder, byte_level
 
 CAPACITY = 1024
 END_ID = 2
-BATCH_TEXTS = 1000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 _encoders: dict[str, Encoder] = {}
@@ -42,9 +41,9 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int =
     columns = _PIECES + ", ids array<int>" * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, Encoder(tokenizer))
+        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, byte_level(tokenizer))
         schema = arrow_schema(columns)
-        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+        for batch in slices(batches):
             ids, first = encoder.encode(batch["text"])
             ids = np.insert(ids, first[1:], end_id).astype("<u4")
             first = first + np.arange(len(first))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.llm import decontamination, exact_dedup, html_extraction, interpolated_lm, language_id, packing, quality, shingle_join, toxicity
+from haulwise.llm import alignment, decontamination, exact_dedup, html_extraction, interpolated_lm, language_id, packing, quality, shingle_join, toxicity
 
 # Texts with this probability or more count as toxic.
 TOXIC = 0.7
@@ -44,9 +44,14 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("n_hit") > 0).alias("contaminated"), "matches"))
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document."""
+    return alignment.align(documents(spark, root), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

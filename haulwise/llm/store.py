@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,19 @@ def size_of(docs: DataFrame, text: str = "text") -> tuple[int, int]:
     return rows, size or 0
 
 
+# Bytes of text that a task works on at once.
+BATCH_BYTES = 4_000_000
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each part has about ``limit`` bytes of ``text`` at
+    most; a longer text is a part of its own."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // limit
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]])
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()) if b > a)
+
+
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "double": pa.float64(),
           "string": pa.string(), "binary": pa.binary()}
 

@@ -4,69 +4,146 @@ Byte-level tokenizers of the GPT-2 kind split a text at white space before they
 merge bytes: a word takes one blank before it along, and what is left of the
 white space forms pieces of its own. So the ids of a text are those of its
 pieces, and pieces repeat a lot. Texts with other than ASCII white space are
-encoded whole.
+encoded whole. Sentencepiece models are cut before blanks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from haulwise.llm.words import AS_IS, SPACE, find_words, span_keys
+from haulwise.llm.words import AS_IS, SPACE, find_words, span_keys, text_bytes
 
 WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-# Pieces remembered at once, about 100 bytes each.
-REMEMBERED = 600_000
+# Pieces remembered at once, about 50 bytes each.
+REMEMBERED = 1_500_000
+# Pieces looked up, and new pieces encoded, at once.
+LOOKED_UP, ENCODED = 400_000, 20_000
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file; remembers pieces it has seen."""
+    """Encodes texts piece by piece and remembers the pieces it has seen.
+
+    ``split`` finds the pieces of a string column that can be encoded on their
+    own, ``encode`` gives the ids of a list of pieces, and ``spell`` the bytes
+    of each id, if it is to be known whether ids spell their piece.
+    """
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        # A text that spells out a control token is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], split: Callable, spell: list[bytes] | None = None) -> None:
+        self.encode_pieces, self.split, self.spell = encode, split, spell
         self.forget()
 
     def forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.starts = np.zeros(1, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.exact = np.zeros(0, bool)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in encoded], np.int64)
+    def learn(self, keys: np.ndarray, found: Iterator[bytes]) -> None:
+        """Encode pieces that are new; ``keys`` are sorted."""
+        ids, lengths, exact = [self.ids], [], []
+        while some := list(islice(found, ENCODED)):
+            encoded = self.encode_pieces([x.decode() for x in some])
+            flat = list(chain.from_iterable(encoded))
+            same = not self.spell or self.spelled(flat) == b"".join(some)
+            exact += [same or self.spelled(e) == x for e, x in zip(encoded, some)]
+            lengths += map(len, encoded)
+            ids.append(np.array(flat, np.uint32))
+        lengths = np.array(lengths, np.int64)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.array([i for x in encoded for i in x], np.uint32)])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
-        self.starts = np.concatenate([self.starts[:len(order) - len(lengths)], starts])[order]
+        at = np.searchsorted(self.keys, keys)
+        self.ids = np.concatenate(ids)
+        for name, new in (("keys", keys), ("starts", starts), ("lengths", lengths), ("exact", np.array(exact, bool))):
+            setattr(self, name, np.insert(getattr(self, name), at, new))
+
+    def spelled(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.spell.__getitem__, ids))
+
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        same = at < len(self.keys)
+        same[same] = self.keys[at[same]] == keys[same]
+        return same
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a string column without nulls, one after
         another, and where each text's ids begin (with the end added)."""
-        data, start, end, first = pieces(texts)
-        keys, one, place = np.unique(span_keys(data, start, end), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        at = np.searchsorted(self.keys, keys)
-        new = np.ones(len(keys), bool)
-        inside = at < len(self.keys)
-        new[inside] = self.keys[at[inside]] != keys[inside]
-        if new.any():
-            raw = data.tobytes()
-            spans = zip(start[one[new]].tolist(), end[one[new]].tolist())
-            self.learn(keys[new], [raw[a:b].decode() for a, b in spans])
-            at = np.searchsorted(self.keys, keys)
-        lengths, starts = self.lengths[at][place], self.starts[at][place]
+        return self.encode_exactly(texts)[:2]
+
+    def encode_exactly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`encode`, and whether each text's ids spell it."""
+        data, start, end, first = self.split(texts)
+        keys = span_keys(data, start, end)
+        ids, lengths, exact = [np.zeros(0, np.uint32)], np.zeros(len(keys), np.int64), np.ones(len(keys), bool)
+        for i in range(0, len(keys), LOOKED_UP):
+            part = slice(i, i + LOOKED_UP)
+            some, one, place = np.unique(keys[part], return_index=True, return_inverse=True)
+            new = ~self.known(some)
+            if new.any() and len(self.keys) + new.sum() > REMEMBERED:
+                self.forget()
+                new[:] = True
+            if new.any():
+                spans = zip((start[part][one[new]]).tolist(), end[part][one[new]].tolist())
+                self.learn(some[new], (data[a:b].tobytes() for a, b in spans))
+            at = np.searchsorted(self.keys, some)[place]
+            lengths[part], exact[part] = self.lengths[at], self.exact[at]
+            before = np.cumsum(lengths[part]) - lengths[part]
+            ids.append(self.ids[np.repeat(self.starts[at] - before, lengths[part]) + np.arange(lengths[part].sum())])
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ids, ends[first]
+        wrong = np.concatenate([[0], np.cumsum(~exact)])
+        return np.concatenate(ids), ends[first], np.diff(wrong[first]) == 0
+
+
+def byte_level(path: str) -> Encoder:
+    """The encoder of a byte-level tokenizer file. A text that spells out a control
+    token is ordinary text."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    spelled = {c: b for b, c in byte_letters().items()}
+    spell = [b""] * tokenizer.get_vocab_size()
+    for token, i in tokenizer.get_vocab().items():
+        spell[i] = bytes(spelled[c] for c in token) if all(c in spelled for c in token) else token.encode()
+    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces, spell)
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable
+    bytes stand for themselves, the others for letters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
+
+def sentence_pieces(path: str) -> Encoder:
+    """The encoder of a sentencepiece model that sets a blank before each text and
+    has no piece with a blank after another character. Its texts start with that
+    blank themselves."""
+    model = SentencePieceProcessor(model_file=path)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    spell = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(names)]
+    blank = [model.piece_to_id("\u2581")]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The model has no ids for an empty text, which here is a blank at a text's end.
+        return [ids or blank for ids in model.encode([t[1:] for t in texts], num_threads=1)]
+
+    return Encoder(encode, blank_pieces, spell)
+
+
+def blank_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`pieces`, but cut before each run of blanks only; each text starts with one."""
+    data, offsets = text_bytes(texts)
+    begins = data == 0x20
+    begins[1:] &= data[:-1] != 0x20
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    start = np.flatnonzero(begins)
+    return data, start, np.append(start, len(data))[1:], np.searchsorted(start, offsets)
 
 
 def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

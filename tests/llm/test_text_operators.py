@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from haulwise.llm import (chat, decontamination, exact_dedup, html_extraction, interpolated_lm, language_id, packing, quality,
                           shingle_join, toxicity)
-from haulwise.llm.tokens import Encoder
+from haulwise.llm import tokens
 from haulwise.llm.words import find_words
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -172,7 +172,7 @@ def test_token_ids_are_the_tokenizers():
     odd = [t or "" for t in ODD] + ["  a  b\n\n c \t", "\n", "it's <|endoftext|>  12,3 ", "a\r\n  b"]
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
-    ids, first = Encoder(TOKENIZER).encode(pa.array(odd))
+    ids, first = tokens.byte_level(TOKENIZER).encode(pa.array(odd))
     for k, text in enumerate(odd):
         assert ids[first[k]:first[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
