@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.joins import broadcast_within
-from haulwise.llm.store import arrow_schema, slices, stored, without
+from haulwise.llm.store import arrow_schema, hash_in_order, slices, stored, without
 from haulwise.llm.tokens import Encoder, byte_level, sentence_pieces
 
 RANGE_BYTES = 1 << 16
@@ -221,27 +221,6 @@ def reduce_fragments(fragments: DataFrame, fan: int = FAN) -> DataFrame:
     return out
 
 
-def _digests(with_groups: bool):
-    """Hash the parts of each document's groups, which arrive in order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, row, digest, parts = arrow_schema("row bigint, long_groups string, long_sha256 string"), None, None, []
-        finish = lambda: pa.record_batch([pa.array([v], f.type) for v, f in zip(
-            (row, ";".join(parts) if with_groups else None, digest.hexdigest()), schema)], schema=schema)
-        for batch in batches:
-            for at, groups in zip(batch["row"].to_pylist(), batch["groups"].to_pylist()):
-                if at != row:
-                    if digest:
-                        yield finish()
-                    row, digest, parts = at, hashlib.sha256(groups.encode()), []
-                else:
-                    digest.update(b";" + groups.encode())
-                if with_groups:
-                    parts.append(groups)
-        if digest:
-            yield finish()
-    return run
-
-
 def count_links(fragments: DataFrame) -> DataFrame:
     """How often each token of A (``a``) and of B (``b``) are linked in all documents: pair, a, b, n,
     and ``best`` if no other token of A is linked more often with ``b``."""
@@ -272,9 +251,8 @@ def align(docs: DataFrame, path_a: str, path_b: str, range_bytes: int = RANGE_BY
              .groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")))
     parts = good.where("NOT whole")
     ordered = (reduce_fragments(parts).withColumn("inner", F.lit(0))
-               .unionByName(parts.where("groups <> ''").select("row", "place", "groups", F.lit(1).alias("inner")))
-               .repartition("row").sortWithinPartitions("row", "place", "inner").select("row", "groups"))
-    long = ordered.mapInArrow(_digests(with_groups), "row bigint, long_groups string, long_sha256 string")
+               .unionByName(parts.where("groups <> ''").select("row", "place", "groups", F.lit(1).alias("inner"))))
+    long = hash_in_order(ordered, "row", ["place", "inner"], "groups", ";", with_groups).toDF("row", "long_sha256", "long_groups")
     texts = ["groups"] * with_groups
     total = made.groupBy("row", "doc_id").agg(
         F.min("exact").alias("exact"), *[F.sum(c).alias(c) for c in ("n_a", "n_b", "n_groups")],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,37 @@ def size_of(docs: DataFrame, text: str = "text") -> tuple[int, int]:
     return rows, size or 0
 
 
+def hash_in_order(parts: DataFrame, key: str, order: list[str], text: str, separator: str, with_text: bool = False) -> DataFrame:
+    """SHA-256 (``sha256``) of each key's parts, joined by ``separator`` in their order, and,
+    if asked for, what was hashed (``joined``). Parts pass by one after another, so
+    that a key may have any number of them."""
+    columns = f"{key} bigint, sha256 string, joined string"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = digest = None
+        kept: list[str] = []
+
+        def finish() -> pa.RecordBatch:
+            values = at, digest.hexdigest(), separator.join(kept) if with_text else None
+            return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, arrow_schema(columns))], schema=arrow_schema(columns))
+
+        for batch in batches:
+            for now, part in zip(batch[key].to_pylist(), batch[text].to_pylist()):
+                if digest and now == at:
+                    digest.update((separator + part).encode())
+                else:
+                    if digest:
+                        yield finish()
+                    at, digest, kept = now, hashlib.sha256(part.encode()), []
+                if with_text:
+                    kept.append(part)
+        if digest:
+            yield finish()
+
+    ordered = parts.repartition(key).sortWithinPartitions(key, *order).select(key, text)
+    return ordered.mapInArrow(run, columns)
+
+
 # Bytes of text that a task works on at once.
 BATCH_BYTES = 4_000_000
 
