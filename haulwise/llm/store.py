@@ -70,7 +70,7 @@ def hash_in_order(parts: DataFrame, key: str, order: list[str], text: str, separ
 
 
 # Bytes of text that a task works on at once.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

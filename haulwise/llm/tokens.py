@@ -22,20 +22,23 @@ from haulwise.llm.words import AS_IS, SPACE, find_words, span_keys, text_bytes
 
 WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # Pieces remembered at once, about 50 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 # Pieces looked up, and new pieces encoded, at once.
-LOOKED_UP, ENCODED = 400_000, 20_000
+LOOKED_UP, ENCODED = 200_000, 20_000
+# Pieces encoded as lines of one text.
+LINES = 50
 
 
 class Encoder:
     """Encodes texts piece by piece and remembers the pieces it has seen.
 
     ``split`` finds the pieces of a string column that can be encoded on their
-    own, ``encode`` gives the ids of a list of pieces, and ``spell`` the bytes
-    of each id, if it is to be known whether ids spell their piece.
+    own, ``encode`` gives the ids of a list of pieces, one after another, and how many
+    each has, and ``spell`` the bytes of each id, if it is to be known whether ids spell
+    their piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], split: Callable, spell: list[bytes] | None = None) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Callable, spell: list[bytes] | None = None) -> None:
         self.encode_pieces, self.split, self.spell = encode, split, spell
         self.forget()
 
@@ -47,15 +50,15 @@ class Encoder:
 
     def learn(self, keys: np.ndarray, found: Iterator[bytes]) -> None:
         """Encode pieces that are new; ``keys`` are sorted."""
-        ids, lengths, exact = [self.ids], [], []
+        ids, lengths, exact = [self.ids], [np.zeros(0, np.int64)], []
         while some := list(islice(found, ENCODED)):
-            encoded = self.encode_pieces([x.decode() for x in some])
-            flat = list(chain.from_iterable(encoded))
+            new, sizes = self.encode_pieces([x.decode() for x in some])
+            ids.append(new)
+            lengths.append(sizes)
+            flat, ends = new.tolist(), np.cumsum(sizes)
             same = not self.spell or self.spelled(flat) == b"".join(some)
-            exact += [same or self.spelled(e) == x for e, x in zip(encoded, some)]
-            lengths += map(len, encoded)
-            ids.append(np.array(flat, np.uint32))
-        lengths = np.array(lengths, np.int64)
+            exact += [same or self.spelled(flat[e - n:e]) == x for e, n, x in zip(ends, sizes, some)]
+        lengths = np.concatenate(lengths)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         at = np.searchsorted(self.keys, keys)
         self.ids = np.concatenate(ids)
@@ -100,6 +103,33 @@ class Encoder:
         return np.concatenate(ids), ends[first], np.diff(wrong[first]) == 0
 
 
+def in_lines(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encode many pieces as lines of one text, which takes much less time than one by one.
+
+    No token spans a line's end. Pieces that end in white space or have lines
+    themselves are encoded alone.
+    """
+    line, = encode(["\nx\ny"])
+    mark = next(i for i in line if line.count(i) == 2)
+
+    def run(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        alone = np.array([x[-1:].isspace() or "\n" in x or "\r" in x for x in pieces], bool)
+        lines = [x for x, single in zip(pieces, alone) if not single]
+        texts = ["\n".join(["", *lines[i:i + LINES], ""]) for i in range(0, len(lines), LINES)]
+        found = [np.array(ids, np.uint32) for ids in encode(texts)] + [np.array(ids, np.uint32) for ids in encode([x for x, single in zip(pieces, alone) if single])]
+        sizes = [np.diff(np.flatnonzero(ids == mark)) - 1 for ids in found[:len(texts)]] + [np.array([len(ids) for ids in found[len(texts):]], np.int64)]
+        flat = np.concatenate([np.zeros(0, np.uint32), *[ids[ids != mark] for ids in found[:len(texts)]], *found[len(texts):]])
+        # Back to the order of the pieces.
+        order = np.concatenate([np.flatnonzero(~alone), np.flatnonzero(alone)])
+        sizes = np.concatenate(sizes).astype(np.int64)
+        begins = np.empty_like(sizes)
+        begins[order] = np.cumsum(sizes) - sizes
+        sizes[order] = sizes.copy()
+        return flat[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+    return run
+
+
 def byte_level(path: str) -> Encoder:
     """The encoder of a byte-level tokenizer file. A text that spells out a control
     token is ordinary text."""
@@ -109,7 +139,7 @@ def byte_level(path: str) -> Encoder:
     spell = [b""] * tokenizer.get_vocab_size()
     for token, i in tokenizer.get_vocab().items():
         spell[i] = bytes(spelled[c] for c in token) if all(c in spelled for c in token) else token.encode()
-    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces, spell)
+    return Encoder(in_lines(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]), pieces, spell)
 
 
 def byte_letters() -> dict[int, str]:
@@ -129,9 +159,10 @@ def sentence_pieces(path: str) -> Encoder:
     spell = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(names)]
     blank = [model.piece_to_id("\u2581")]
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The model has no ids for an empty text, which here is a blank at a text's end.
-        return [ids or blank for ids in model.encode([t[1:] for t in texts], num_threads=1)]
+        found = [ids or blank for ids in model.encode([t[1:] for t in texts], num_threads=1)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     return Encoder(encode, blank_pieces, spell)
 
