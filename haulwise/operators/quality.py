@@ -65,8 +65,17 @@ def _shipment_row_checks(m: Model) -> DataFrame:
     )
     routes = m.routes.select("route_id", F.lit(True).alias("_route_found"))
     s = m.shipments.join(carriers, "carrier_id", "left").join(routes, "route_id", "left")
-    w = F.col("weight_kg")
     return s.agg(
+        *_own_columns(),
+        F.count_if(F.col("_carrier_found").isNull()).alias("orphan_carrier"),
+        F.count_if(F.col("_route_found").isNull()).alias("orphan_route"),
+        F.count_if(F.col("_active") == F.lit(False)).alias("inactive_carrier"),
+    )
+
+
+def _own_columns() -> list[Column]:
+    w = F.col("weight_kg")
+    return [
         F.count_if(w.isNull()).alias("null_weight"),
         F.count_if((F.col("status") == "delivered") & F.col("actual_delivery").isNull())
         .alias("delivered_no_date"),
@@ -74,10 +83,7 @@ def _shipment_row_checks(m: Model) -> DataFrame:
         F.count_if(w > OVERWEIGHT_LIMIT_KG).alias("overweight"),
         F.count_if(F.col("actual_delivery") < F.col("shipment_date")).alias("actual_before"),
         F.count_if(F.col("expected_delivery") < F.col("shipment_date")).alias("expected_before"),
-        F.count_if(F.col("_carrier_found").isNull()).alias("orphan_carrier"),
-        F.count_if(F.col("_route_found").isNull()).alias("orphan_route"),
-        F.count_if(F.col("_active") == F.lit(False)).alias("inactive_carrier"),
-    )
+    ]
 
 
 def _cost_groups(m: Model) -> DataFrame:
@@ -185,17 +191,22 @@ def audit(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _own_column_checks(m: Model) -> DataFrame:
+    """Checks that only need columns of the shipments themselves."""
+    return m.shipments.agg(*_own_columns())
+
+
 # What answers each check on its own, and the column it fills.
 _CHECK_SOURCE = {
-    NULL_WEIGHT: (_shipment_row_checks, "null_weight"),
-    DELIVERED_NO_DATE: (_shipment_row_checks, "delivered_no_date"),
+    NULL_WEIGHT: (_own_column_checks, "null_weight"),
+    DELIVERED_NO_DATE: (_own_column_checks, "delivered_no_date"),
     MISSING_COST: (_missing_cost_check, "missing_cost"),
     BAD_DISTANCE: (_route_checks, "bad_distance"),
-    NEGATIVE_WEIGHT: (_shipment_row_checks, "negative_weight"),
-    OVERWEIGHT: (_shipment_row_checks, "overweight"),
+    NEGATIVE_WEIGHT: (_own_column_checks, "negative_weight"),
+    OVERWEIGHT: (_own_column_checks, "overweight"),
     NEGATIVE_COST: (_negative_cost_check, "negative_cost"),
-    ACTUAL_BEFORE: (_shipment_row_checks, "actual_before"),
-    EXPECTED_BEFORE: (_shipment_row_checks, "expected_before"),
+    ACTUAL_BEFORE: (_own_column_checks, "actual_before"),
+    EXPECTED_BEFORE: (_own_column_checks, "expected_before"),
     DUPLICATE_COSTS: (_cost_checks, "duplicate_costs"),
     NEAR_DUPLICATES: (_near_duplicate_checks, "near_duplicates"),
     ORPHAN_CARRIER: (_shipment_row_checks, "orphan_carrier"),
@@ -365,29 +376,35 @@ MAX_LENGTH = {
 }
 
 
-def validate_rows(df: DataFrame, name: str) -> DataFrame:
-    """(table_name, row_id, rule) for every declared rule a row of table
-    ``name`` breaks: one scan; each row builds the array of rules it breaks and
-    ``explode`` emits one output row per broken rule. A NULL value breaks only
-    its NOT NULL rule."""
+def broken_rules(name: str, columns: tuple[str, ...] | None = None) -> Column:
+    """The declared rules that a row of table ``name`` breaks, as an array of
+    'COLUMN:RULE'; optionally only those of some columns. A NULL value breaks only its
+    NOT NULL rule."""
     from haulwise.sources import schemas
 
-    key = df.columns[0]
     rules = []
-    for col, _, _ in schemas.table_columns(name):
+    checked = columns or [c for c, _, _ in schemas.table_columns(name)]
+    for col in checked:
         if col not in NULLABLE.get(name, set()):
             rules.append(F.when(F.col(col).isNull(), F.lit(f"{col}:not_null")))
     for col, values in ALLOWED.get(name, {}).items():
-        rules.append(F.when(~F.col(col).isin(*values), F.lit(f"{col}:allowed")))
+        rules += [F.when(~F.col(col).isin(*values), F.lit(f"{col}:allowed"))] * (col in checked)
     for col, lo, strict in RANGES.get(name, []):
         bad = F.col(col) <= lo if strict else F.col(col) < lo
-        rules.append(F.when(bad, F.lit(f"{col}:range")))
+        rules += [F.when(bad, F.lit(f"{col}:range"))] * (col in checked)
     for col, n in MAX_LENGTH.get(name, {}).items():
-        rules.append(F.when(F.char_length(col) > n, F.lit(f"{col}:length")))
+        rules += [F.when(F.char_length(col) > n, F.lit(f"{col}:length"))] * (col in checked)
+    return F.array_compact(F.array(*rules))
+
+
+def validate_rows(df: DataFrame, name: str) -> DataFrame:
+    """(table_name, row_id, rule) for every declared rule a row of table
+    ``name`` breaks: one scan; each row builds the array of rules it breaks and
+    ``explode`` emits one output row per broken rule."""
     return df.select(
         F.lit(name).alias("table_name"),
-        F.col(key).cast("bigint").alias("row_id"),
-        F.explode(F.array_compact(F.array(*rules))).alias("rule"),
+        F.col(df.columns[0]).cast("bigint").alias("row_id"),
+        F.explode(broken_rules(name)).alias("rule"),
     )
 
 

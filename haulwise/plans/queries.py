@@ -15,6 +15,7 @@ from haulwise.operators import analytics as A
 from haulwise.operators import approx as P
 from haulwise.operators import cleansing as C
 from haulwise.operators import measures as M
+from haulwise.operators import outliers as O
 from haulwise.operators import quality as Q
 from haulwise.operators import reports as R
 from haulwise.operators import views as V
@@ -458,6 +459,11 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
     return R.key_findings(_model(spark, root))
 
 
+def overpriced_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments that cost far more per km than others of their mode and lane."""
+    return O.overpriced_shipments(_model(spark, root))
+
+
 # --- Approximate statistics ---------------------------------------------------
 
 def approx_weight_median_by_cargo(spark: SparkSession, root: str) -> DataFrame:

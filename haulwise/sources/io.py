@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.model import Model
@@ -47,9 +47,13 @@ LOAD_TIME_COLUMN = {
 }
 
 
-def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+               defaults_as_of: dt.datetime | None = None) -> DataFrame:
     """Read one raw table with its declared schema, keeping every row.
 
+    With ``defaults_as_of``, the time of the load, columns that the source lacks take
+    the schema's defaults instead of NULL; which it has is read from the source.
+
     The schema is given to the reader, so no file footers are read to infer
     it. Only the declared columns are returned: a partition column added by
     a stored layer or a stale ``total_cost`` in a feed is ignored.
@@ -60,6 +64,10 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     elif fmt == "json":
         reader = reader.options(**JSON_OPTIONS)
     df = reader.load(path)
+    if defaults_as_of is not None:
+        options = CSV_OPTIONS if fmt == "csv" else {}
+        found = set(spark.read.format(fmt).options(**options).load(path).columns)
+        df = apply_defaults(df.select(*[c for c in df.columns if c in found]), name, defaults_as_of)
     return df.select(*[
         F.col(c).cast(t).alias(c) for c, t, _ in schemas.table_columns(name)
     ])
@@ -83,6 +91,23 @@ def apply_defaults(df: DataFrame, name: str, as_of: dt.datetime) -> DataFrame:
     return df.select(*cols)
 
 
+def complete_records(df: DataFrame, defaults: dict[str, Column], sent: str = "columns_sent",
+                     always: tuple[str, ...] = ()) -> DataFrame:
+    """Apply defaults record by record, where each names the columns it supplies.
+
+    ``sent`` holds those names, compared ignoring case; null, unknown and repeated
+    ones have no effect. A supplied column keeps its value, also NULL; any other takes
+    its default, or NULL, whatever its cell holds. Columns in ``always`` are supplied
+    by every record. ``sent`` itself is kept.
+    """
+    names = F.transform(F.coalesce(F.col(sent), F.array().cast("array<string>")), lambda n: F.lower(n))
+    kept = {*always, sent}
+    return df.withColumns({
+        c: F.when(F.array_contains(names, c.lower()), F.col(c)).otherwise(
+            defaults.get(c, F.lit(None)).cast(df.schema[c].dataType))
+        for c in df.columns if c not in kept})
+
+
 def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int = 1,
                partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order.

@@ -6,11 +6,12 @@ import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
+import os
 from pathlib import Path
 
 import duckdb
 
-TABLES = ("carriers", "routes", "shipments", "costs", "delays")
+TABLES = ("carriers", "routes", "shipments", "costs", "delays", "booking_feed")
 SQL_DIR = Path(__file__).resolve().parent.parent / "haulwise" / "plans" / "sql"
 
 
@@ -21,6 +22,8 @@ def reference_sql(name: str) -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{root}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
