@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.joins import broadcast_within
-from haulwise.llm.store import arrow_schema, stored
+from haulwise.llm.store import arrow_schema, slices, stored
 
 # Elements whose content is never text of the page.
 SILENT = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
@@ -35,15 +35,25 @@ FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "hr", "address", "figcaption", "caption"}
 # Words in classes and ids of containers that aren't part of the article.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation"
+    r"|newsletter|popup|promo\w*|sidebar|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Words that an article may use as well, so that only words of page layout may stand beside them:
+# social-share and related-posts, but not market-share or related-work.
+_SHARED = "header|notice|related|share|sharing|social"
+SHARED_NAMES = re.compile(
+    rf"(?<!\S)(?:(?:site|page|main|top|bottom|left|right)[_-])?(?:{_SHARED})"
+    rf"(?:[_-](?:{_SHARED}|articles?|bar|block|box|buttons?|container|content|icons?|inner|items?|links?|list|news|pages?|posts?|stories|tools|top|wrap|wrapper|\d+))*(?!\S)", re.I)
 # Classes that tell a state of the page, such as has-sidebar or comments-open.
 STATES = re.compile(r"(?<!\S)(?:(?:has|is|with|without|no|show|hide)[_-]\S+"
                     r"|\S+[_-](?:open|opened|closed|enabled|disabled|visible|hidden|active|inactive|on|off))(?!\S)", re.I)
 # So much of what a wider container adds must be article text.
 ARTICLE_SHARE = 0.8
 
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
+# What follows a tag's name; a quoted value may hold any character.
+_VALUE = r"""=\s*(?:"[^"]*"|'[^']*')"""
+_ATTRIBUTES = rf"(?:{_VALUE}|[^>])*+"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b(?:{_VALUE}|[^>/]|/(?!>))*+/>|<({SILENT})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NUMBERS = re.compile(r"\d+")
 
@@ -72,7 +82,10 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 yield found
             if not closing:
                 names = " ".join("".join(n) for n in _NAMES.findall(m[4]))
-                hide = tag in FURNITURE or tag not in WHOLE and bool(FURNITURE_NAMES.search(STATES.sub("", names)))
+                named = STATES.sub("", names)
+                hide = tag not in WHOLE and bool(FURNITURE_NAMES.search(named) or SHARED_NAMES.search(named))
+                # An article's own header has its title.
+                hide |= tag in FURNITURE and not (tag == "header" and any(t == "article" for t, _ in path))
                 hidden += hide
                 path.append((tag, ("-" if hide else "") + ".".join([tag, *_NUMBERS.sub("", names).lower().split()])))
             elif any(tag == t for t, _ in path):
@@ -165,7 +178,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     result = "page_id bigint, url string, text string, path string"
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "html"):
             sums: dict[tuple[str, str], list] = {}
             for name, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 for path, share in votes(page).items():
@@ -178,7 +191,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow_schema(ballot))], schema=arrow_schema(ballot))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "html"):
             paths = [path and widen(path, {x["depth"]: (x["size"], x["good"]) for x in around or []})
                      for path, around in zip(batch["path"].to_pylist(), batch["around"].to_pylist())]
             texts = [extract(page, path) for page, path in zip(batch["html"].to_pylist(), paths)]

@@ -36,7 +36,9 @@ BATCH_TEXTS = 5000
 LANES = 256
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     out.append((np.arange(len(words)), whole))
     which, keys = (np.concatenate(x) for x in zip(*out))
     bins = (keys ^ (keys >> 15) ^ (keys >> 31)) % BINS
-    lettered = np.array([_LETTER.search(w) is not None for w in words], bool)
+    lettered = np.array([has_letter(w) for w in words], bool)
     keep = lettered[which]
     return which[keep], bins[keep]
 
@@ -228,7 +230,7 @@ def identify(docs: DataFrame, may_learn: Column) -> DataFrame:
             full = np.flatnonzero(sizes)
             if len(full):
                 total[full] = np.add.reduceat(p, words.first[full])
-            lettered = np.array([_LETTER.search(t) is not None for t in batch["text"].to_pylist()], bool)
+            lettered = np.array([has_letter(t) for t in batch["text"].to_pylist()], bool)
             total[lettered & (total.sum(1) == 0)] = 1
             share = total / np.maximum(total.sum(1, keepdims=True), 1e-9)
             best = share.argmax(1)

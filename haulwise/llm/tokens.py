@@ -9,6 +9,7 @@ encoded whole. Sentencepiece models are cut before blanks.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
@@ -22,7 +23,7 @@ from haulwise.llm.words import AS_IS, SPACE, find_words, span_keys, text_bytes
 
 WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # Pieces remembered at once, about 50 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 # Pieces looked up, and new pieces encoded, at once.
 LOOKED_UP, ENCODED = 200_000, 20_000
 # Pieces encoded as lines of one text.
@@ -132,7 +133,8 @@ def in_lines(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[s
 
 def byte_level(path: str) -> Encoder:
     """The encoder of a byte-level tokenizer file. A text that spells out a control
-    token is ordinary text."""
+    token is ordinary text. Tasks have one core each, so no threads are started."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     spelled = {c: b for b, c in byte_letters().items()}

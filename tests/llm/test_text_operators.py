@@ -204,6 +204,21 @@ def test_names_of_the_whole_page_and_its_states_hide_nothing(page):
     assert [text for _, text, _ in html_extraction.blocks(page)] == ["Text"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>One <img alt='a > b' src=x> two</p>", ["One two"]),
+    ('<p title=it\'s>don\'t</p><p data-x="</p>">b', ["don't", "b"]),
+    ("<p>One <svg viewBox='0 0 1 1' /> two</p><p>Three", ["One two", "Three"]),
+    ("<p>One <svg><path d=x /></svg> two</p><p>Three", ["One two", "Three"]),
+    ("<div class='market-share'><p>One</div><div class=related-work-section><p>Two</div><div class='related-posts'>No</div><div class='x social-share'>No</div>", ["One", "Two"]),
+    ("<header><p>Site</header><article><header><h1>Title</h1></header><p>One</article><div class=site-header>No</div>", ["Title", "One"])])
+def test_markup_and_names_that_look_like_others(page, text):
+    assert [found for _, found, _ in html_extraction.blocks(page)] == text
+
+
+def test_numbers_and_fractions_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("½ ² Ⅷ", "12_3", "", "½ a", "中")] == [False, False, False, True, True]
+
+
 @pytest.mark.parametrize("page, expected", [
     ("<article><h1>Title {0}</h1><p>Lead {0}<div class=body><p>{1}</div><section><p>End {0}</section></article>", "Title {0}|Lead {0}|{1}|End {0}"),
     ("<div class=text><p>Before {0}<ul><li>{1}<li>{1}</ul><p>After {0}</div>", "Before {0}|{1}|{1}|After {0}"),
