@@ -1,5 +1,5 @@
 WITH named AS (
-  SELECT *, list_transform(coalesce(columns_sent, []), n -> lower(n)) AS names FROM booking_feed
+  SELECT *, list_transform(coalesce(columns_sent, []), lambda n: lower(n)) AS names FROM booking_feed
 ), filled AS (
   SELECT booking_id,
     CASE WHEN list_contains(names, 'carrier_id') THEN carrier_id END AS carrier_id,
