@@ -23,7 +23,7 @@ many shingles as their sketches differ in bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,25 +131,34 @@ def _nodes(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, columns)
 
 
+_DEALT = "bucket int, segments binary, places binary, nodes binary"
+
+
+def deal_segments(texts: pa.Array, words: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The segments of a batch of texts by bucket, each with its place in the list of
+    the nodes that have one there. That list holds no others: as both the buckets
+    and the batches grow with the corpus, whole lists would grow with its square."""
+    sets = {node_of(s): s for s in shingle_sets(texts, words) if len(s)}
+    if not sets:
+        return
+    each = [segment_keys(s, percent) for s in sets.values()]
+    keys, nodes = np.concatenate(each), np.array(list(sets), np.int64)
+    owner = np.repeat(np.arange(len(each)), [len(k) for k in each])
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(1, buckets))
+    own = [np.unique(o, return_inverse=True) for o in np.split(owner[order], ends)]
+    yield _record(_DEALT, range(buckets), [k.tobytes() for k in np.split(keys[order], ends)],
+                  [p.astype(np.uint16).tobytes() for _, p in own], [nodes[n].tobytes() for n, _ in own])
+
+
 def _shared_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Nodes by the segments that two or more have: segment, node."""
     buckets = max(MIN_BUCKETS, -(-size_of(texts)[1] // BUCKET_BYTES))
-    columns = "bucket int, segments binary, places binary, nodes binary"
 
     def cut(batches):
         for batch in _batches(batches):
-            sets = {node_of(s): s for s in shingle_sets(batch["text"], words) if len(s)}
-            each = [segment_keys(s, percent) for s in sets.values()]
-            if not each:
-                continue
-            keys = np.concatenate(each)
-            place = np.repeat(np.arange(len(each), dtype=np.uint16), [len(k) for k in each])
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(1, buckets))
-            nodes = np.array(list(sets), np.int64).tobytes()
-            yield _record(columns, range(buckets), [k.tobytes() for k in np.split(keys[order], ends)],
-                          [p.tobytes() for p in np.split(place[order], ends)], [nodes] * buckets)
+            yield from deal_segments(batch["text"], words, percent, buckets)
 
     shared = "segment bigint, node bigint"
 
@@ -177,7 +186,7 @@ def _shared_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
         rows = np.repeat(begin[one] - (np.cumsum(sizes[one]) - sizes[one]), sizes[one]) + np.arange(sizes[one].sum())
         return pa.Table.from_batches([_record(shared, keys[rows].view(np.int64), nodes[rows])])
 
-    return texts.mapInArrow(cut, columns).groupBy("bucket").applyInArrow(gather, shared)
+    return texts.mapInArrow(cut, _DEALT).groupBy("bucket").applyInArrow(gather, shared)
 
 
 def _segments(texts: DataFrame, words: int) -> DataFrame:
@@ -194,12 +203,17 @@ def _segments(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, total size) that are similar enough: partial
-    overlaps by fragment, summed per pair."""
-    left = segments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("of_a"))
-    right = segments.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("of_b"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
-            .select("a", "b", "total", F.size(F.array_intersect("of_a", "of_b")).alias("overlap"))
+    """Those of ``pairs`` (a, b, total size; a stored table) that are similar enough:
+    partial overlaps by fragment, summed per pair. One fragment is dealt out after
+    another, so that only that part of the sets takes disk at a time."""
+    overlaps = []
+    for k in range(FRAGMENTS):
+        part = segments.where(F.col("fragment") == k)
+        left = part.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+        right = part.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+        overlaps.append(stored(pairs.join(left, "a").join(right, "b")
+                               .select("a", "b", "total", F.size(F.array_intersect("of_a", "of_b")).alias("overlap")), "shingle_join"))
+    return (reduce(DataFrame.union, overlaps)
             .groupBy("a", "b", "total").agg(F.sum("overlap").alias("overlap"))
             .where(F.col("overlap") * 100 >= (F.col("total") - F.col("overlap")) * percent)
             .select("a", "b"))
@@ -246,7 +260,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     if nodes.join(ids, "doc_id", "left_semi").count() > wanted.count():
         # Repeated rows would count each overlap again.
         segments = segments.dropDuplicates(["node", "fragment"])
-    segments = stored(segments, "shingle_join")
+    segments = stored(segments, "shingle_join", by="fragment")
 
     # Two sets differ in at least as many shingles as their sketches in bits.
     differ = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_LONGS))
@@ -262,7 +276,8 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         near = (pairs.join(known.alias("x"), F.col("a") == F.col("x.node"))
                 .join(known.alias("y"), (F.col("b") == F.col("y.node")) & may_link)
                 .groupBy("a").agg(F.min(F.struct(differ.alias("differ"), "b", total.alias("total"))).alias("near")))
-        return stored(_links(near.select("a", "near.b", "near.total"), segments, percent), "shingle_join")
+        near = stored(near.select("a", "near.b", "near.total"), "shingle_join")
+        return stored(_links(near, segments, percent), "shingle_join")
 
     links, roots = None, wanted.select("node", F.col("node").alias("root"))
     for turn in range(CENTRE_ROUNDS):
