@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions import exprs as X
+from haulwise.functions.joins import broadcast_within
 from haulwise.model import Model
 
 # Check names of the audit, in report order.
@@ -436,22 +437,39 @@ def duplicate_keys(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
+# Keys that a task holds at once while references are checked.
+KEYS_PER_TASK = 500_000
+
+
+def missing_keys(references: list[DataFrame], parent: DataFrame) -> DataFrame:
+    """``value``: the non-NULL references (tables of one column) that ``parent``, a column
+    of keys, doesn't have. There are as many partitions as the rows need, so that a
+    task's memory doesn't grow with the tables, and a key with many rows takes no more."""
+    known = [(parent, True), *((r, False) for r in references)]
+    keys = reduce(DataFrame.union, [df.select(F.col(df.columns[0]).cast("bigint").alias("value"), F.lit(k).alias("known")) for df, k in known])
+    parts = -(-sum(df.count() for df, _ in known) // KEYS_PER_TASK)
+    return (keys.where("value IS NOT NULL").repartition(max(1, parts), "value")
+            .groupBy("value").agg(F.bool_or("known").alias("known")).where("NOT known").select("value"))
+
+
 def foreign_key_violations(m: Model) -> DataFrame:
-    """Rows whose non-NULL reference matches no parent key, one row per copy."""
+    """Rows whose non-NULL reference matches no parent key, one row per copy.
+
+    The missing keys are found first; they are few, so the tables themselves need
+    neither a shuffle nor a sort."""
     refs = [
-        ("shipments", m.shipments, "carrier_id", m.carriers.select("carrier_id")),
-        ("shipments", m.shipments, "route_id", m.routes.select("route_id")),
-        ("costs", m.costs, "shipment_id", m.shipments.select("shipment_id").distinct()),
-        ("delays", m.delays, "shipment_id", m.shipments.select("shipment_id").distinct()),
+        (m.carriers.select("carrier_id"), {"shipments": m.shipments}),
+        (m.routes.select("route_id"), {"shipments": m.shipments}),
+        (m.shipments.select("shipment_id"), {"costs": m.costs, "delays": m.delays}),
     ]
     out = []
-    for name, child, col, parent in refs:
-        key = child.columns[0]
-        broken = child.select(key, col).where(F.col(col).isNotNull()).join(
-            parent, col, "left_anti"
-        )
-        out.append(broken.select(
-            F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("id"),
-            F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("value"),
-        ))
+    for parent, children in refs:
+        col = parent.columns[0]
+        missing = missing_keys([child.select(col) for child in children.values()], parent)
+        missing = broadcast_within(missing, missing.count())
+        for name, child in children.items():
+            rows = child.select(
+                F.lit(name).alias("table_name"), F.col(child.columns[0]).cast("bigint").alias("id"),
+                F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("value"))
+            out.append(rows.join(missing, "value", "left_semi").select(*rows.columns))
     return reduce(DataFrame.unionByName, out)

@@ -85,3 +85,11 @@ def test_import_gives_all_reporting_objects(spark, faulty, tmp_path):
     objects = layers.import_snapshot(spark, faulty, str(tmp_path / "snapshot"))
     assert set(objects) == {*layers.TABLES, *layers.VIEW_OBJECTS}
     assert objects["shipments"].count() == 15 and spark.table("vw_kpi_summary").count() > 0
+
+
+def test_missing_keys_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(Q, "KEYS_PER_TASK", 100)
+    references = spark.range(1, 2001).selectExpr("IF(id % 10 = 0, NULL, id) AS shipment_id")
+    missing = Q.missing_keys([references, references], spark.range(1991).withColumnRenamed("id", "shipment_id"))
+    assert missing.rdd.getNumPartitions() == 60
+    assert sorted(r.value for r in missing.collect()) == list(range(1991, 2000))
