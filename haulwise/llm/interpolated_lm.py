@@ -12,8 +12,8 @@ deleted from the counts and predicted from all the others.
 
 How it runs: documents are dealt into blocks of bounded size. Each block sends
 its distinct n-grams with their counts to the task that owns their key range;
-that task adds the counts up and answers each block with the totals. So every
-n-gram crosses the network once per block, not once per occurrence, and no task
+that task adds the counts up and answers each block with the totals, one part of
+the key ranges after another. So every n-gram crosses the network once per block, not once per occurrence, and no task
 or driver holds the whole model. Counts beside each token are stored once; the
 weights and then the scores are read from that table.
 """
@@ -21,6 +21,7 @@ weights and then the scores are read from that table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ ORDER = 3
 # Text in one block. Its n-grams take about twelve times as much memory.
 BLOCK_BYTES = 12_000_000
 MIN_BLOCKS = 8
+# In how many parts, one after another, n-grams are sent and counted.
+PARTS = 3
 BUCKETS = 48  # contexts are bucketed by the binary logarithm of their frequency
 STEPS = 40    # held-out frequencies and shares are counted by their binary logarithm
 SMOOTHING = 0.1
@@ -91,15 +94,19 @@ def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.nd
     return grams, first
 
 
-def _own_counts(block: pa.Table, order: int):
-    """Distinct n-grams of a block, how often its learning texts have each, where
-    each token's n-grams stand in that list, each text's first token, and which
-    tokens teach."""
+def _taught_ngrams(block: pa.Table, order: int):
+    """All n-grams of a block, order after order, whether each teaches, and each
+    text's first token."""
     grams, first = _ngrams(block["text"], order)
     teaches = np.repeat(block["learned"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-    keys, place = np.unique(np.concatenate(grams), return_inverse=True)
-    counts = np.bincount(place, np.tile(teaches, order), len(keys)).astype(np.int64)
-    return keys, counts, place.reshape(order, -1), first, teaches
+    return np.concatenate(grams), np.tile(teaches, order), first
+
+
+def _own_counts(grams: np.ndarray, teaches: np.ndarray):
+    """Distinct n-grams, how often learning texts have each, and where each n-gram
+    stands in that list."""
+    keys, place = np.unique(grams, return_inverse=True)
+    return keys, np.bincount(place, teaches, len(keys)).astype(np.int64), place
 
 
 def _contexts(counts: np.ndarray, first: np.ndarray, tokens: int, texts: int) -> np.ndarray:
@@ -177,15 +184,22 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
     learned_texts = texts.where("learned").count()
 
-    def ask(block: pa.Table) -> pa.Table:
-        keys, counts, *_ = _own_counts(block, order)
-        begins = _bounds(blocks)
-        ends = np.searchsorted(keys, begins[1:])
-        # Sorted keys are sent as steps from one to the next, which are shorter.
-        return _table(_BLOCK, [
-            {"block": block["block"][0].as_py(), "bucket": i, "keys": pack(np.diff(k, prepend=begins[i]).view(np.int64)),
-             "counts": pack(c)}
-            for i, (k, c) in enumerate(zip(np.split(keys, ends), np.split(counts, ends)))])
+    def asker(part: range):
+        """Sends the n-grams of the key ranges in ``part``."""
+        def ask(block: pa.Table) -> pa.Table:
+            grams, teaches, _ = _taught_ngrams(block, order)
+            begins = _bounds(blocks)
+            inside = grams >= begins[part.start]
+            if part.stop < blocks:
+                inside &= grams < begins[part.stop]
+            keys, counts, _ = _own_counts(grams[inside], teaches[inside])
+            ends = np.searchsorted(keys, begins[part.start + 1:part.stop])
+            # Sorted keys are sent as steps from one to the next, which are shorter.
+            return _table(_BLOCK, [
+                {"block": block["block"][0].as_py(), "bucket": i, "keys": pack(np.diff(k, prepend=begins[i]).view(np.int64)),
+                 "counts": pack(c)}
+                for i, k, c in zip(part, np.split(keys, ends), np.split(counts, ends))])
+        return ask
 
     def answer(asked: pa.Table) -> pa.Table:
         bucket = asked["bucket"][0].as_py()
@@ -206,7 +220,9 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         if not block.num_rows:
             distinct, tokens = np.sum(totals, axis=0)
             return _table(_SEEN, [{"vocabulary": int(distinct), "train_tokens": int(tokens)}])
-        _, own, place, first, teaches = _own_counts(block, order)
+        grams, teaches, first = _taught_ngrams(block, order)
+        _, own, place = _own_counts(grams, teaches)
+        place, teaches = place.reshape(order, -1), teaches[:first[-1]]
         total = np.concatenate(totals)
         # The block's own learning texts, predicted from those of all others.
         others = np.maximum(total - own, 0)[place]
@@ -218,7 +234,11 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
             {"doc_id": doc_id, "learned": learned, "n_tokens": int(b - a), "counts": pack(counts[:, a:b].ravel())}
             for doc_id, learned, a, b in zip(block["doc_id"].to_pylist(), block["learned"].to_pylist(), first, first[1:])])
 
-    totals = texts.groupBy("block").applyInArrow(ask, _BLOCK).groupBy("bucket").applyInArrow(answer, _TOTAL)
+    # One part of the keys after another, so that only its n-grams take disk at a time.
+    cuts = [blocks * i // PARTS for i in range(PARTS + 1)]
+    totals = reduce(DataFrame.union, [
+        stored(texts.groupBy("block").applyInArrow(asker(range(a, b)), _BLOCK).groupBy("bucket").applyInArrow(answer, _TOTAL), "interpolated_lm")
+        for a, b in zip(cuts, cuts[1:])])
     seen = stored(texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(align, _SEEN), "interpolated_lm")
 
     distinct, tokens = (int(x or 0) for x in seen.agg(F.sum("vocabulary"), F.sum("train_tokens")).first())

@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from haulwise.llm import shingle_join
+from haulwise.llm import interpolated_lm, shingle_join
 from haulwise.llm.store import SHUFFLE_CLEANUP, stored
 
 
@@ -35,3 +35,14 @@ def test_segments_sent_do_not_grow_with_the_buckets():
 
     # At most a node for each segment, however many buckets there are.
     assert sent(5000) < 2 * sent(8)
+
+
+def test_scores_do_not_depend_on_how_ngrams_are_parted(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [(i, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(40)))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = []
+    for parts in (1, 5):
+        monkeypatch.setattr(interpolated_lm, "PARTS", parts)
+        found.append(sorted(map(tuple, interpolated_lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect())))
+    assert found[0] == found[1] and len(found[0]) == 200
