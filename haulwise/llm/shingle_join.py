@@ -8,8 +8,8 @@ fragments than that, at least one segment is equal in both, so documents that
 share no whole segment can't link. The number of fragments follows the size of
 the set, by classes. Only equal segments travel, as 64-bit keys.
 
-*Overlaps.* For candidate pairs, shared shingles are counted in each fragment
-separately and summed per pair.
+*Overlaps.* For candidate pairs, the shingles that only one set has are counted
+in one fragment after another, until there are too many for a link.
 
 *Groups of copies.* Documents with equal sets are one node. In a large group of
 near copies most pairs need no test. Every segment has one of its nodes, chosen
@@ -23,7 +23,7 @@ many shingles as their sketches differ in bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ PERCENT = 85
 BUCKET_BYTES = 24_000_000
 MIN_BUCKETS = 8
 BATCH_TEXTS = 2000
-# Fragments in which overlaps are counted.
+# Fragments in which pairs are compared.
 FRAGMENTS = 4
 SKETCH_LONGS = 8
 # How often each node is compared with the closest of its segments' centres.
@@ -203,20 +203,22 @@ def _segments(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, total size; a stored table) that are similar enough:
-    partial overlaps by fragment, summed per pair. One fragment is dealt out after
-    another, so that only that part of the sets takes disk at a time."""
-    overlaps = []
+    """Those of ``pairs`` (a, b, total size; a stored table) that are similar enough.
+
+    Shingles that only one of two sets has are counted in one fragment after another,
+    so that only that part of the sets takes disk at a time. Pairs that differ too much
+    already go no further, and only sets that are still in a pair are sent."""
+    pairs = pairs.withColumn("differ", F.lit(0).cast("bigint"))
     for k in range(FRAGMENTS):
+        second = pairs.select(F.col("b").alias("node")).distinct()
         part = segments.where(F.col("fragment") == k)
         left = part.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        right = part.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        overlaps.append(stored(pairs.join(left, "a").join(right, "b")
-                               .select("a", "b", "total", F.size(F.array_intersect("of_a", "of_b")).alias("overlap")), "shingle_join"))
-    return (reduce(DataFrame.union, overlaps)
-            .groupBy("a", "b", "total").agg(F.sum("overlap").alias("overlap"))
-            .where(F.col("overlap") * 100 >= (F.col("total") - F.col("overlap")) * percent)
-            .select("a", "b"))
+        right = (part.join(broadcast_within(second, second.count()), "node", "left_semi")
+                 .select(F.col("node").alias("b"), F.col("shingles").alias("of_b")))
+        here = F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b"))
+        pairs = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "total", (F.col("differ") + here).alias("differ"))
+                       .where(F.col("differ") * (100 + percent) <= F.col("total") * (100 - percent)), "shingle_join")
+    return pairs.select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -277,7 +279,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
                 .join(known.alias("y"), (F.col("b") == F.col("y.node")) & may_link)
                 .groupBy("a").agg(F.min(F.struct(differ.alias("differ"), "b", total.alias("total"))).alias("near")))
         near = stored(near.select("a", "near.b", "near.total"), "shingle_join")
-        return stored(_links(near, segments, percent), "shingle_join")
+        return _links(near, segments, percent)
 
     links, roots = None, wanted.select("node", F.col("node").alias("root"))
     for turn in range(CENTRE_ROUNDS):

@@ -37,6 +37,25 @@ def test_segments_sent_do_not_grow_with_the_buckets():
     assert sent(5000) < 2 * sent(8)
 
 
+def test_pairs_that_differ_too_much_go_no_further(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [[str(rng.randrange(10**6)) for _ in range(400)] for _ in range(2)]
+    texts = [" ".join(w) for w in (words[0], words[0][:-1] + ["other"], words[1])]
+    like, near, other = (shingle_join.node_of(s) for s in shingle_join.shingle_sets(pa.array(texts)))
+    segments = shingle_join._segments(spark.createDataFrame([(t,) for t in texts], "text string"), 4)
+    rows = []
+
+    def count_stored(df, *args, **kwargs):
+        table = stored(df, *args, **kwargs)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", count_stored)
+    pairs = spark.createDataFrame([(like, near, 794), (like, other, 794)], "a bigint, b bigint, total bigint")
+    assert [tuple(r) for r in shingle_join._links(pairs, segments, 85).collect()] == [(like, near)]
+    assert rows == [1] * shingle_join.FRAGMENTS
+
+
 def test_scores_do_not_depend_on_how_ngrams_are_parted(spark, monkeypatch):
     rng = random.Random(7)
     texts = [(i, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(40)))) for i in range(200)]
