@@ -208,9 +208,10 @@ def flag_oversized(shipments: DataFrame, limit_kg: int = OVERSIZE_LIMIT_KG) -> D
     )
 
 
-def clean_shipments(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Every shipment once with all shipment repairs, in their fixed order."""
-    s = shipments.dropDuplicates(["shipment_id"])
+def clean_shipments(shipments: DataFrame, carriers: DataFrame, once: bool = False) -> DataFrame:
+    """Every shipment once with all shipment repairs, in their fixed order.
+    ``once`` tells that ``shipments`` has no copies."""
+    s = shipments if once else shipments.dropDuplicates(["shipment_id"])
     s = impute_missing_weights(s, count_cargo_types(shipments))
     s = fix_impossible_delivery(fill_missing_delivery(s))
     s = reassign_inactive_carriers(s, carriers)
@@ -223,13 +224,14 @@ def clean_costs(costs: DataFrame) -> DataFrame:
     return with_total_cost(drop_zero_costs(dedupe_costs(X.conform(costs, COST_DDL))))
 
 
-def cleanse(m: Model) -> Model:
+def cleanse(m: Model, shipments_once: bool = False) -> Model:
     """The clean model: tidy carriers, repaired shipments and costs, routes as
-    they are, and each delay once. Lazy; nothing is computed until used."""
+    they are, and each delay once. Lazy; nothing is computed until used.
+    ``shipments_once`` tells that the shipments have no copies."""
     return Model(
         carriers=standardise_carriers(m.carriers),
         routes=m.routes,
-        shipments=clean_shipments(m.shipments, m.carriers),
+        shipments=clean_shipments(m.shipments, m.carriers, shipments_once),
         costs=clean_costs(m.costs).drop("total_cost"),
         delays=m.unique_delays(),
     )

@@ -130,6 +130,26 @@ def test_only_own_old_versions_are_removed(spark, tmp_path):
     assert latest_version(spark, base) in (other, series.written[dates[3]])
 
 
+def test_versions_read_the_raw_shipments_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    loaded = [dt.datetime(2020 + k, 6, 1) for k in range(3)]
+    # Shipment 1 was loaded again a year later.
+    ships = [shipment(0, created_at=loaded[0]), shipment(1, created_at=loaded[1]), shipment(1, created_at=loaded[0]), shipment(2, created_at=loaded[2])]
+    raw = model(spark, [carrier(1)], [route(1)], ships, [cost(1, 1)])
+    raw = raw.with_tables(shipments=raw.shipments.mapInArrow(note, raw.shipments.schema))
+    dates = [dt.date(2021 + k, 1, 1) for k in range(3)]
+    series = layers.keep_versions(spark, raw, dates, 3, str(tmp_path / "versions"))
+    assert [r.row_count for r in series.contents().where("object_name = 'shipments'").sort("version_date").collect()] == [2, 2, 3]
+    assert read.value == len(ships)
+    assert {str(p) for p in (tmp_path / "versions").iterdir()} == set(series.written.values())
+
+
 def test_a_year_reads_its_own_files_of_about_one_a_partition(spark, tmp_path):
     ships = model(spark, [], [], [shipment(i, date=dt.date(2021 + i % 4, 1 + i % 12, 3)) for i in range(2000)]).shipments
     spark.conf.set("spark.sql.adaptive.enabled", "false")
