@@ -66,8 +66,11 @@ def find_copies(docs: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row, of the smallest id, of each group of equal texts. Rows
-    are told apart by a stored key, as ids may be repeated."""
+    """``docs`` with one row, of the smallest id, of each group of equal texts. If ids are
+    repeated or missing, rows are told apart by a key, which takes a stored copy of them."""
+    n_rows, n_ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if n_rows == n_ids:
+        return without(docs, stored(find_copies(docs).where("NOT kept").select("doc_id"), "exact_dedup"))
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "exact_dedup")
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     copies = find_copies(rows.select(key.alias("doc_id"), "text")).where("NOT kept")

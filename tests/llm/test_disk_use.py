@@ -6,7 +6,7 @@ import time
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from haulwise.llm import interpolated_lm, shingle_join
+from haulwise.llm import exact_dedup, interpolated_lm, shingle_join
 from haulwise.llm.store import SHUFFLE_CLEANUP, stored
 
 
@@ -37,6 +37,22 @@ def test_segments_sent_do_not_grow_with_the_buckets():
     assert sent(5000) < 2 * sent(8)
 
 
+def test_documents_with_own_ids_are_not_stored_to_drop_copies(spark, monkeypatch):
+    columns = []
+
+    def note_columns(df, *args, **kwargs):
+        columns.extend(df.columns)
+        return stored(df, *args, **kwargs)
+
+    monkeypatch.setattr(exact_dedup, "stored", note_columns)
+    texts = [(3, "a b"), (1, "a  b"), (2, "c"), (4, None), (5, "")]
+    for rows, kept, copied in ((texts, [1, 2, 4], False), (texts + [(1, "a b"), (None, "d")], [None, 1, 2, 4], True)):
+        columns.clear()
+        got = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        assert sorted((r.doc_id for r in got.collect()), key=lambda i: i or 0) == kept
+        assert ("text" in columns) == copied
+
+
 def test_pairs_that_differ_too_much_go_no_further(spark, monkeypatch):
     rng = random.Random(3)
     words = [[str(rng.randrange(10**6)) for _ in range(400)] for _ in range(2)]
