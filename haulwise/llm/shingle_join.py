@@ -8,16 +8,17 @@ fragments than that, at least one segment is equal in both, so documents that
 share no whole segment can't link. The number of fragments follows the size of
 the set, by classes. Only equal segments travel, as 64-bit keys.
 
-*Overlaps.* For candidate pairs, the shingles that only one set has are counted
-in one fragment after another, until there are too many for a link.
+*Overlaps.* Most candidate pairs aren't similar. Parity sketches tell: two sets
+differ in at least as many shingles as their sketches differ in bits. A short sketch
+goes along with every segment, one in proportion to the set with every candidate
+pair. Only sets of pairs that pass both are sent themselves. The shingles that only
+one set has are counted in one fragment after another, until there are too many.
 
 *Groups of copies.* Documents with equal sets are one node. In a large group of
 near copies most pairs need no test. Every segment has one of its nodes, chosen
 by hash, as its centre; each node is compared with the closest centre only, and
 again with other centres. Then only pairs that share a segment but aren't yet
-connected are compared, so that no link is lost. How close two sets are, and that
-most pairs can't link, is told by parity sketches: two sets differ in at least as
-many shingles as their sketches differ in bits.
+connected are compared, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -63,13 +64,19 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0]) if len(shingles) else 0
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """A bit for each of so many groups of shingles: whether the set has an odd
     number of them."""
-    bits = np.bincount((mix(shingles) >> np.uint64(40)) % np.uint64(64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+    bits = np.bincount((mix(shingles) >> np.uint64(40)) % np.uint64(64 * longs), minlength=64 * longs) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch with two to four bits for each shingle. Its length is a power
+    of two, so that the halves of a longer one add up to a shorter one."""
+    return parity_sketch(shingles, 1 << (len(shingles) // 32).bit_length())
+
+
 @cache
 def size_class(size: int) -> tuple[int, int]:
     """First and last size of the class of sets that ``size`` belongs to."""
@@ -120,13 +127,13 @@ def _record(columns: str, *values) -> pa.RecordBatch:
 
 
 def _nodes(texts: DataFrame, words: int) -> DataFrame:
-    columns = "doc_id bigint, n_shingles bigint, node bigint, sketch array<bigint>"
+    columns = "doc_id bigint, n_shingles bigint, node bigint, sketch array<bigint>, fine array<bigint>"
 
     def run(batches):
         for batch in _batches(batches):
             sets = shingle_sets(batch["text"], words)
             yield _record(columns, batch["doc_id"], [len(s) for s in sets], [node_of(s) for s in sets],
-                          [parity_sketch(s) for s in sets])
+                          [parity_sketch(s) for s in sets], [fine_sketch(s) for s in sets])
 
     return texts.mapInArrow(run, columns)
 
@@ -202,21 +209,43 @@ def _segments(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, columns)
 
 
+def _side_by_side(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b and others; a stored table) with that column of both sets as
+    of_a and of_b. Unless there are too many pairs to broadcast, only sets that are
+    in one are sent, and each of them once for a pair at most."""
+    n = pairs.count()
+    second = broadcast_within(pairs.select(F.col("b").alias("node")).distinct(), n)
+    left = sets.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
+    right = sets.join(second, "node", "left_semi").select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+    return left.join(broadcast_within(pairs, n), "a").join(right, "b")
+
+
+def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, total size; a stored table) without those whose fine sketches
+    differ too much for a link."""
+    def fold(sketch: str, other: str) -> F.Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > half, halves).otherwise(F.col(sketch))
+
+    bits = F.zip_with(fold("of_a", "of_b"), fold("of_b", "of_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    # Null if one is more than twice as long, which only a low percentage allows: not ruled out.
+    differ = F.coalesce(F.aggregate(bits, F.lit(0), lambda n, more: n + more), F.lit(0))
+    return (_side_by_side(pairs, nodes, "fine").where(differ * (100 + percent) <= F.col("total") * (100 - percent))
+            .select("a", "b", "total"))
+
+
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, total size; a stored table) that are similar enough.
 
     Shingles that only one of two sets has are counted in one fragment after another,
     so that only that part of the sets takes disk at a time. Pairs that differ too much
-    already go no further, and only sets that are still in a pair are sent."""
+    already go no further."""
     pairs = pairs.withColumn("differ", F.lit(0).cast("bigint"))
     for k in range(FRAGMENTS):
-        second = pairs.select(F.col("b").alias("node")).distinct()
-        part = segments.where(F.col("fragment") == k)
-        left = part.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        right = (part.join(broadcast_within(second, second.count()), "node", "left_semi")
-                 .select(F.col("node").alias("b"), F.col("shingles").alias("of_b")))
         here = F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b"))
-        pairs = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "total", (F.col("differ") + here).alias("differ"))
+        pairs = stored(_side_by_side(pairs, segments.where(F.col("fragment") == k), "shingles")
+                       .select("a", "b", "total", (F.col("differ") + here).alias("differ"))
                        .where(F.col("differ") * (100 + percent) <= F.col("total") * (100 - percent)), "shingle_join")
     return pairs.select("a", "b")
 
@@ -255,14 +284,22 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     nodes = stored(_nodes(texts, words), "shingle_join")
     shared = stored(_shared_segments(texts, words, percent), "shingle_join")
 
-    sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
+                                     F.first("fine").alias("fine"))
     wanted = stored(shared.select("node").distinct().join(sizes, "node"), "shingle_join")
     ids = broadcast_within(wanted.select("doc_id"), wanted.count())
-    segments = _segments(texts.join(ids, "doc_id", "left_semi").select("text"), words)
-    if nodes.join(ids, "doc_id", "left_semi").count() > wanted.count():
-        # Repeated rows would count each overlap again.
-        segments = segments.dropDuplicates(["node", "fragment"])
-    segments = stored(segments, "shingle_join", by="fragment")
+    # Repeated rows would count each overlap again.
+    repeated = nodes.join(ids, "doc_id", "left_semi").count() > wanted.count()
+
+    def find_links(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_may_link(pairs, wanted, percent), "shingle_join")
+        both = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        n = 2 * pairs.count()
+        own = wanted.join(broadcast_within(both, n), "node", "left_semi").select("doc_id")
+        segments = _segments(texts.join(broadcast_within(own, n), "doc_id", "left_semi").select("text"), words)
+        if repeated:
+            segments = segments.dropDuplicates(["node", "fragment"])
+        return _links(pairs, stored(segments, "shingle_join", by="fragment"), percent)
 
     # Two sets differ in at least as many shingles as their sketches in bits.
     differ = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_LONGS))
@@ -279,7 +316,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
                 .join(known.alias("y"), (F.col("b") == F.col("y.node")) & may_link)
                 .groupBy("a").agg(F.min(F.struct(differ.alias("differ"), "b", total.alias("total"))).alias("near")))
         near = stored(near.select("a", "near.b", "near.total"), "shingle_join")
-        return _links(near, segments, percent)
+        return find_links(near)
 
     links, roots = None, wanted.select("node", F.col("node").alias("root"))
     for turn in range(CENTRE_ROUNDS):
@@ -295,7 +332,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     same_segment = (F.col("x.segment") == F.col("y.segment")) & (F.col("x.root") < F.col("y.root"))
     apart = stored(rest.alias("x").join(rest.alias("y"), same_segment & may_link)
                    .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), total.alias("total")).distinct(), "shingle_join")
-    roots = components(links.union(_links(apart, segments, percent)))
+    roots = components(links.union(find_links(apart)))
 
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))

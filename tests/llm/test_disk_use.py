@@ -3,6 +3,7 @@
 import random
 import time
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -72,6 +73,40 @@ def test_pairs_that_differ_too_much_go_no_further(spark, monkeypatch):
     assert rows == [1] * shingle_join.FRAGMENTS
 
 
+def test_only_sets_that_may_link_are_stored(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [str(rng.randrange(10**9)) for _ in range(4500)]
+    # The second is a near copy of the first; the third shares many segments with both, but too few shingles.
+    texts = words[:3000], words[:2990], words[:2250] + words[3000:3750], words[4000:]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets = []
+
+    def count_sets(df, *args, **kwargs):
+        table = stored(df, *args, **kwargs)
+        if "shingles" in table.columns:
+            sets.append(table.select("node").distinct().count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", count_sets)
+    assert sorted((r.doc_id, r.component_id) for r in shingle_join.link_similar(docs).collect()) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    assert sum(sets) == 2
+
+
+def test_fine_sketches_rule_out_no_link(spark):
+    rng = np.random.default_rng(4)
+    keys = rng.integers(0, 2**63, 4000).astype(np.uint64)
+    # Sizes around those at which sketches double in length, and one that is far longer.
+    sets = {n: np.sort(keys[:n]) for n in (30, 31, 32, 33, 500, 511, 512, 530, 4000)} | {0: np.sort(keys[-512:])}
+    nodes = spark.createDataFrame([(n, shingle_join.fine_sketch(s).tolist()) for n, s in sets.items()], "node bigint, fine array<bigint>")
+    pairs = spark.createDataFrame([(a, b, len(sets[a]) + len(sets[b])) for a in sets for b in sets if a < b], "a bigint, b bigint, total bigint")
+    for percent in (5, 80, 90):
+        kept = {(r.a, r.b) for r in shingle_join._may_link(pairs, nodes, percent).collect()}
+        linked = {(a, b) for a in sets for b in sets if a < b
+                  and 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))}
+        assert linked <= kept
+        assert percent == 5 or (0, 512) not in kept
+
+
 def test_scores_do_not_depend_on_how_ngrams_are_parted(spark, monkeypatch):
     rng = random.Random(7)
     texts = [(i, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(40)))) for i in range(200)]
